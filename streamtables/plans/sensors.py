@@ -297,3 +297,14 @@ SELECT device, time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') AS wi
        CAST(count(*) FILTER (WHERE light) AS DOUBLE) / nullif(count(light), 0) AS light_share
 FROM sensor_readings WHERE ts IS NOT NULL GROUP BY device, window_start, window_end
 """
+
+SMOKE_PEAKS_SQL = f"""
+WITH r AS (SELECT device, smoke, {_TS} AS t, arrival_time AS batch FROM sensor_readings WHERE ts IS NOT NULL),
+b AS (SELECT batch, max(t) AS mx FROM r GROUP BY batch),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 2 HOUR AS wm FROM b),
+k AS (SELECT *, time_bucket(INTERVAL 1 HOUR, t, TIMESTAMP '1970-01-01') AS ws FROM r JOIN w USING (batch))
+SELECT device, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, max(smoke) AS max_smoke, count(*) AS readings
+FROM k WHERE wm IS NULL OR ws + INTERVAL 1 HOUR > wm GROUP BY ALL
+HAVING ws + INTERVAL 1 HOUR <= (SELECT max(t) FROM r) - INTERVAL 2 HOUR
+"""
