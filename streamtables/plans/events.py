@@ -52,3 +52,17 @@ def event_value_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
                          trigger="available_now", name=None)
     drain(query)
     return spark.read.parquet(f"{work}/table").select(*PEAK_COLUMNS)
+
+
+# Reference SQL (DuckDB) over a view named events: windows still open when
+# the input ends (end after the last event time minus 2 hours) are left out.
+EVENT_VALUE_PEAKS_SQL = """
+WITH w AS (
+  SELECT event_type, value,
+         time_bucket(INTERVAL 30 MINUTE, ts, TIMESTAMP '1970-01-01') - i * INTERVAL 30 MINUTE AS window_start
+  FROM events, range(2) r(i) WHERE ts IS NOT NULL)
+SELECT event_type, window_start, window_start + INTERVAL 1 HOUR AS window_end, max(value) AS max_value
+FROM w
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 2 HOUR FROM events)
+GROUP BY ALL
+"""

@@ -204,7 +204,7 @@ def read_sensor_files(spark: SparkSession, path: str, *, streaming: bool = False
     if with_arrival:
         schema = T.StructType(CSV_SCHEMA.fields + [T.StructField("arrival_time", T.TimestampType())])
     raw = read_files(spark, path, "csv", schema, streaming=streaming, header=False,
-                     files_per_trigger=files_per_trigger, nullValue="", emptyValue=None)
+                     files_per_trigger=files_per_trigger)
     return with_instant(raw)
 
 
@@ -308,3 +308,18 @@ SELECT device, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, max(smoke
 FROM k WHERE wm IS NULL OR ws + INTERVAL 1 HOUR > wm GROUP BY ALL
 HAVING ws + INTERVAL 1 HOUR <= (SELECT max(t) FROM r) - INTERVAL 2 HOUR
 """
+
+SENSOR_CSV_SCAN_SQL = f"""
+SELECT {_TS} AS ts, device, co, humidity, light, lpg, motion, smoke, temp FROM sensor_readings
+"""
+
+SENSOR_FILE_LANDING_SQL = f"""
+SELECT {_TS} AS ts, device, co, humidity, light, lpg, motion, smoke, temp, arrival_time FROM sensor_readings
+"""
+
+SENSOR_TRENDS_UPSERT_SQL = f"""
+SELECT device, time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') + INTERVAL 2 HOUR AS window_end,
+       avg(humidity) AS humidity_avg, avg(lpg) AS lpg_avg, max(arrival_time) AS updated_batch
+FROM sensor_readings WHERE ts IS NOT NULL GROUP BY ALL
+"""
