@@ -27,6 +27,8 @@ from streamtables.streaming.sinks import drain, write_stream
 
 WITHIN_SECONDS = 60
 PAIR_COLUMNS = ["impressionAdId", "impressionTime", "clickAdId", "clickTime"]
+IMP_COLS = ["ad_id", "impression_time", "arrival_time"]
+CLK_COLS = ["ad_id", "click_time", "arrival_time"]
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,28 @@ def match_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select("ad_id", "impression_time", "click_time")
 
 
+def replay_impressions(spark: SparkSession, data_dir: str, table: str, checkpoint: str, *,
+                       files_per_trigger: int = 1) -> None:
+    """Offer the stored impressions as a stream, at most ``files_per_trigger``
+    files per batch, appending every row once to a Parquet table.
+
+    The file source takes files oldest first (by modification time), so a
+    store that lands its files in arrival order is replayed in that order;
+    rows of one file always arrive together. The checkpoint makes a rerun
+    take only files it has not offered yet.
+    """
+    stream = stream_table(spark, data_dir, "impressions", files_per_trigger=files_per_trigger)
+    drain(write_stream(stream.select(*IMP_COLS), "parquet", mode="append", checkpoint=checkpoint,
+                       path=table, trigger="available_now"))
+
+
+def impression_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed impression stream, collected into a table."""
+    work = run_folder(spark, "impression_replay")
+    replay_impressions(spark, data_dir, f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table").select(*IMP_COLS)
+
+
 # ---------------------------------------------------------------- streaming attribution
 
 def attribution_stream(impressions: DataFrame, clicks: DataFrame, how: str = "inner") -> DataFrame:
@@ -162,9 +186,6 @@ def attribute_clicks_semi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history reports
 
-IMP_COLS = ["ad_id", "impression_time", "arrival_time"]
-CLK_COLS = ["ad_id", "click_time", "arrival_time"]
-
 
 def _distinct_pairs(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """(distinct impression row, distinct click row) pairs within a minute."""
@@ -233,6 +254,8 @@ def sample_clicks(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
 
 
 # Reference SQL (DuckDB) over views named impressions and ad_clicks.
+IMPRESSION_REPLAY_SQL = "SELECT ad_id, impression_time, arrival_time FROM impressions"
+
 MATCH_CLICKS_SQL = """
 SELECT i.ad_id, i.impression_time, c.click_time FROM impressions i JOIN ad_clicks c USING (ad_id)
 """
