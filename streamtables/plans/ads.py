@@ -111,14 +111,14 @@ def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10
     clk = clicks.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
     inputs = [replay.TimedInput(imp, "impression_time", delays[0]),
               replay.TimedInput(clk, "click_time", delays[1])]
-    marks = replay.batch_watermarks(inputs)
+    marks, closed_by = replay.watermarks(inputs)
     imp_kept = (replay.tag_watermark(imp, marks)
                 .where(F.col("watermark").isNull() | (F.col("impression_time") >= F.col("watermark")))
                 .select(F.col("ad_id").alias("impressionAdId"), F.col("impression_time").alias("impressionTime")))
     clk_kept = (replay.tag_watermark(clk, marks)
                 .where(F.col("watermark").isNull() | (F.col("click_time") >= F.col("watermark")))
                 .select(F.col("ad_id").alias("clickAdId"), F.col("click_time").alias("clickTime")))
-    return imp_kept, clk_kept, replay.final_watermark(inputs)
+    return imp_kept, clk_kept, closed_by
 
 
 def _pairs(imp: DataFrame, clk: DataFrame) -> DataFrame:

@@ -172,9 +172,7 @@ def smoke_peaks_replay(readings: DataFrame, *, size_seconds: int = 3600,
     """
     timed = (with_instant(readings).where(F.col("ts").isNotNull())
              .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    source = replay.TimedInput(timed, "ts", delay_seconds)
-    marks = replay.batch_watermarks([source])
-    closed_by = replay.final_watermark([source])
+    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "ts", delay_seconds)])
     kept = (replay.tag_watermark(timed, marks)
             .withColumn("window", F.window("ts", f"{size_seconds} seconds"))
             .where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))))

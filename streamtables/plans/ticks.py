@@ -10,7 +10,7 @@ the contributions the stream throws away.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,23 +45,23 @@ def peaks_stream(ticks: DataFrame, *, delay: str = "2 hours") -> DataFrame:
     return out.select(*PEAK_COLUMNS)
 
 
-def _contributions(ticks: DataFrame) -> tuple[DataFrame, replay.TimedInput, DataFrame]:
+def _tagged(ticks: DataFrame) -> tuple[DataFrame, Column]:
+    """Ticks with a time, each tagged with its file's batch watermark."""
     timed = (ticks.where(F.col("tick_time").isNotNull())
              .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    source = replay.TimedInput(timed, "tick_time", DELAY_SECONDS)
-    tagged = replay.tag_watermark(timed, replay.batch_watermarks([source]))
-    windows = tagged.withColumn("window", F.window("tick_time", f"{SIZE_SECONDS} seconds",
-                                                   f"{SLIDE_SECONDS} seconds"))
-    late = F.col("watermark").isNotNull() & (F.col("window.end") <= F.col("watermark"))
-    return windows.withColumn("late", late), source, tagged
+    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "tick_time", DELAY_SECONDS)])
+    return replay.tag_watermark(timed, marks), closed_by
 
 
 def peaks_replay(ticks: DataFrame) -> DataFrame:
     """Append-mode peaks when every file is a micro-batch, as one batch job."""
-    windows, source, _ = _contributions(ticks)
-    out = (windows.where(~F.col("late")).groupBy("window", "stock")
+    tagged, closed_by = _tagged(ticks)
+    windows = tagged.withColumn("window", F.window("tick_time", f"{SIZE_SECONDS} seconds",
+                                                   f"{SLIDE_SECONDS} seconds"))
+    kept = windows.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
+    out = (kept.groupBy("window", "stock")
            .agg(F.max("price").alias("max_price"))
-           .where(F.col("window.end") <= replay.final_watermark([source])))
+           .where(F.col("window.end") <= closed_by))
     return out.select("stock", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "max_price")
 
@@ -79,10 +79,7 @@ def late_tick_audit(ticks: DataFrame) -> DataFrame:
     batch watermark. Counting both ends per row needs no expansion and no
     shuffle beyond the watermark lookup, and repeated rows stay separate.
     """
-    timed = (ticks.where(F.col("tick_time").isNotNull())
-             .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    source = replay.TimedInput(timed, "tick_time", DELAY_SECONDS)
-    tagged = replay.tag_watermark(timed, replay.batch_watermarks([source]))
+    tagged, _ = _tagged(ticks)
     micros = F.unix_micros("tick_time")
     slide = SLIDE_SECONDS * 1_000_000
     first_end = micros - F.pmod(micros, F.lit(slide)) + F.lit(slide)

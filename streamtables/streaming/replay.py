@@ -48,27 +48,34 @@ def batch_by_arrival(col: str, every_seconds: float | None) -> Column:
     return F.col(col) if every_seconds is None else floor_time(col, every_seconds)
 
 
-def _per_batch_max(inp: TimedInput, alias: str) -> DataFrame:
-    return (inp.rows.where(F.col(inp.event_col).isNotNull())
-            .groupBy(F.col(inp.batch_col).alias("batch"))
-            .agg(F.max(inp.event_col).alias(alias)))
+def batch_maxima(inputs: Sequence[TimedInput]) -> DataFrame:
+    """``(batch, m0, m1, ...)``: each input's greatest event time per batch.
+
+    The result has one row per batch, so its size is bounded by the length
+    of the history over the batch interval, not by the number of rows. It
+    is checkpointed (written to the session's checkpoint folder), so the
+    inputs are scanned and decoded once for it, however often it is used.
+    """
+    names = [f"m{i}" for i in range(len(inputs))]
+    batches = None
+    for name, inp in zip(names, inputs):
+        # One row per batch, even when all its event times are null.
+        per = (inp.rows.groupBy(F.col(inp.batch_col).alias("batch"))
+               .agg(F.max(inp.event_col).alias(name)))
+        batches = per if batches is None else batches.unionByName(per, allowMissingColumns=True)
+    if len(inputs) > 1:
+        batches = batches.groupBy("batch").agg(*[F.max(n).alias(n) for n in names])
+    return batches.checkpoint(eager=True)
 
 
-def batch_watermarks(inputs: Sequence[TimedInput]) -> DataFrame:
+def batch_watermarks(inputs: Sequence[TimedInput], maxima: DataFrame | None = None) -> DataFrame:
     """``(batch, watermark)`` for every batch in which any input has rows.
 
     ``watermark`` is null while some input has not yet produced an event
     time in an earlier batch (no row is late then).
     """
     names = [f"m{i}" for i in range(len(inputs))]
-    batches = None
-    for i, inp in enumerate(inputs):
-        # Every batch of every input appears, even one whose rows all lack an event time.
-        keys = inp.rows.select(F.col(inp.batch_col).alias("batch")).distinct()
-        per = keys.join(_per_batch_max(inp, names[i]), "batch", "left")
-        batches = per if batches is None else batches.unionByName(per, allowMissingColumns=True)
-    batches = batches.groupBy("batch").agg(*[F.max(n).alias(n) for n in names])
-
+    batches = maxima if maxima is not None else batch_maxima(inputs)
     batches = batches.withColumn("block", floor_time("batch", BLOCK_SECONDS))
     earlier_blocks = (batches.groupBy("block").agg(*[F.max(n).alias(n) for n in names]))
     over_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,22 +98,30 @@ def batch_watermarks(inputs: Sequence[TimedInput]) -> DataFrame:
     return prior.select("batch", watermark.cast("timestamp").alias("watermark"))
 
 
-def final_watermark(inputs: Sequence[TimedInput]) -> Column:
+def final_watermark(inputs: Sequence[TimedInput], maxima: DataFrame | None = None) -> Column:
     """The watermark after the last batch, as a literal instant column: the
     smallest of each input's greatest event time minus its delay.
 
-    Each maximum is one aggregated number, computed on the executors; only
-    that number reaches the driver. Null when an input has no event time.
+    Computed from the per-batch maxima; only one number per input reaches
+    the driver. Null when an input has no event time.
     """
+    batches = maxima if maxima is not None else batch_maxima(inputs)
+    names = [f"m{i}" for i in range(len(inputs))]
+    row = batches.agg(*[F.unix_micros(F.max(n)).alias(n) for n in names]).first()
     values = []
-    for inp in inputs:
-        row = inp.rows.agg(F.unix_micros(F.max(inp.event_col)).alias("m")).first()
-        if row is None or row["m"] is None:
+    for n, inp in zip(names, inputs):
+        if row is None or row[n] is None:
             return F.lit(None).cast("timestamp")
-        values.append(row["m"] - int(round(inp.delay_seconds * 1_000_000)))
+        values.append(row[n] - int(round(inp.delay_seconds * 1_000_000)))
     return F.timestamp_micros(F.lit(min(values)))
 
 
+def watermarks(inputs: Sequence[TimedInput]) -> tuple[DataFrame, Column]:
+    """Per-batch watermarks and the final watermark from one pass over the inputs."""
+    maxima = batch_maxima(inputs)
+    return batch_watermarks(inputs, maxima), final_watermark(inputs, maxima)
+
+
 def tag_watermark(rows: DataFrame, marks: DataFrame, batch_col: str = "batch") -> DataFrame:
     """Attach each row's batch watermark as column ``watermark``."""
     return rows.join(marks.withColumnRenamed("batch", batch_col), batch_col, "left")

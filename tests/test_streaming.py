@@ -281,3 +281,19 @@ def test_updates_by_batch_match_state(spark):
     got = sorted(map(tuple, ratings.updates_by_batch(df).collect()))
     assert got == [(D, 10, 4.5, 2), (D + timedelta(seconds=5), 10, 4.0, 3),
                    (D + timedelta(seconds=5), 20, 3.0, 1)]
+
+
+def test_user_fold_equals_built_in_state(spark):
+    src = new_dir()
+    write_batch_files(src, [rating_table(["1#10#4.0", "2#10#5.0", "1#20#2.5"]),
+                            rating_table(["3#10#3.0", "x#1#1.0"])])
+    schema = "arrival_time timestamp, value string"
+    results = {}
+    for name, job in (("fold", ratings.rating_fold_stream), ("agg", ratings.rating_state_stream)):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        table, cp = new_dir() + "/t", new_dir()
+        drain(write_batches(job(stream).select("movieId", "mean", "count"), table, checkpoint=cp,
+                            trigger="available_now"))
+        results[name] = sorted(map(tuple, spark.read.parquet(table).collect()))
+    assert results["fold"] == results["agg"]
+    assert (10, 4.0, 3, 1) in results["agg"]
