@@ -297,3 +297,20 @@ def test_user_fold_equals_built_in_state(spark):
         results[name] = sorted(map(tuple, spark.read.parquet(table).collect()))
     assert results["fold"] == results["agg"]
     assert (10, 4.0, 3, 1) in results["agg"]
+
+
+def test_fan_out_sends_the_same_rows_to_each_sink(spark):
+    from streamtables.streaming.sinks import fan_out
+    src = new_dir()
+    write_batch_files(src, [text_table(["a b", "b"], 0), text_table(["c"], 5)])
+    schema = "line_id long, arrival_time timestamp, value string"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    outs = [new_dir(), new_dir()]
+    queries = fan_out(stream.select("line_id", "value"), [
+        {"fmt": "parquet", "checkpoint": new_dir(), "path": outs[0], "trigger": "available_now"},
+        {"fmt": "json", "checkpoint": new_dir(), "path": outs[1], "trigger": "available_now"},
+    ])
+    drain(queries)
+    a = sorted(map(tuple, spark.read.parquet(outs[0]).collect()))
+    b = sorted((r.line_id, r.value) for r in spark.read.json(outs[1]).collect())
+    assert a == b == [(0, "a b"), (1, "b"), (5, "c")]
