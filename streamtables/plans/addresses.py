@@ -38,6 +38,7 @@ def decode_addresses(lines: DataFrame) -> DataFrame:
 
 
 def decode_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address line as an ip and a numeric timestamp (null when unreadable)."""
     return decode_addresses(_hits(spark, data_dir)).select("arrival_time", "ip", "timestamp")
 
 
@@ -58,6 +59,7 @@ def repeats(lines: DataFrame) -> DataFrame:
 
 
 def repeated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats of each (ip, timestamp) record per 30-second arrival window, every 10 seconds."""
     return repeats(_hits(spark, data_dir))
 
 

@@ -165,22 +165,27 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
 
 
 def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks matched to impressions of the same ad shown at most a minute earlier, as the watermarked stream emits them."""
     return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "inner")
 
 
 def attribute_clicks_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution plus impressions that got no click, once the watermark rules a click out."""
     return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "left_outer")
 
 
 def attribute_clicks_right(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution plus clicks that no impression explains, once the watermark rules one out."""
     return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "right_outer")
 
 
 def attribute_clicks_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer attribution: matches, unclicked impressions and unexplained clicks once the watermark rules a match out."""
     return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "full_outer")
 
 
 def attribute_clicks_semi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions that received at least one click within a minute, each kept copy once."""
     return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "left_semi")
 
 
@@ -207,6 +212,7 @@ def click_through(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def ad_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad over the whole history: distinct impressions, distinct clicks within a minute of one, and their ratio."""
     return click_through(_impressions(spark, data_dir), _clicks(spark, data_dir))
 
 
@@ -224,6 +230,7 @@ def unexplained_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def clicks_without_impression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clicks no impression of the same ad in the preceding minute explains, with the reason."""
     return unexplained_clicks(_impressions(spark, data_dir), _clicks(spark, data_dir))
 
 
@@ -245,6 +252,7 @@ def hourly_attribution(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def hourly_ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of impression time: impressions, impressions clicked within a minute, and matching pairs."""
     return hourly_attribution(_impressions(spark, data_dir), _clicks(spark, data_dir))
 
 

@@ -54,10 +54,12 @@ def report_order(rollup_rows: DataFrame) -> DataFrame:
 
 
 def city_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount totals per (city, year) and per city, in one aggregate."""
     return grouping_sets(_amounts(spark, data_dir))
 
 
 def city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount totals per (city, year), per city and overall."""
     return rollup(_amounts(spark, data_dir))
 
 
@@ -68,6 +70,7 @@ def city_rollup_no_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount totals for every combination of city and year."""
     return cube(_amounts(spark, data_dir))
 
 
@@ -82,6 +85,7 @@ def city_levels_union_three(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-year rollup in reading order: cities descending, years ascending, subtotals last."""
     return report_order(rollup(_amounts(spark, data_dir)))
 
 

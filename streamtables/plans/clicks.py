@@ -43,6 +43,7 @@ def decode_clicks(lines: DataFrame) -> DataFrame:
 
 
 def decode_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click line as typed columns, with a validity flag."""
     return decode_clicks(_lines(spark, data_dir)).select(
         "arrival_time", "userId", "click_time", "url", "valid")
 
@@ -57,6 +58,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def click_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click lines that cannot be decoded, with the reason."""
     return quarantine(_lines(spark, data_dir))
 
 
@@ -111,6 +113,7 @@ def url_windows(lines: DataFrame, size: str = "1 hour") -> DataFrame:
 
 
 def url_click_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct users per url and hour of click time."""
     return url_windows(_lines(spark, data_dir))
 
 

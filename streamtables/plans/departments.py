@@ -64,6 +64,7 @@ def run_lookup(spark: SparkSession, ids_stream: DataFrame, dim: DataFrame, table
 
 
 def lookup_stream_job(spark: SparkSession, data_dir: str, dim: DataFrame, how: str) -> DataFrame:
+    """Stream the stored ids against ``dim`` (append mode) and read back the table."""
     work = run_folder(spark, f"department_lookup_{how}")
     run_lookup(spark, stream_table(spark, data_dir, "employee_ids"), dim, f"{work}/table",
                f"{work}/checkpoint", how)
@@ -107,6 +108,7 @@ def headcount(ids: DataFrame, dim: DataFrame, size: str = "1 hour") -> DataFrame
 
 
 def department_headcount_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched employees per department row and hour of emission."""
     return headcount(_ids(spark, data_dir), _dim(spark, data_dir))
 
 

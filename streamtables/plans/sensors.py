@@ -78,6 +78,7 @@ def grand_total(readings: DataFrame) -> DataFrame:
 
 
 def sensor_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over the whole sensor history: readings, devices, time span, mean humidity and LPG."""
     return grand_total(_readings(spark, data_dir))
 
 
@@ -111,6 +112,7 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 
 def encode_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading as one JSON message value."""
     return encode_readings(_readings(spark, data_dir))
 
 
@@ -147,6 +149,7 @@ def window_profile(readings: DataFrame, size: str = "2 hours") -> DataFrame:
 
 
 def device_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, temperature range, peak smoke, motion events and lit share per device and 2 hours."""
     return window_profile(_readings(spark, data_dir))
 
 

@@ -67,6 +67,7 @@ def peaks_replay(ticks: DataFrame) -> DataFrame:
 
 
 def price_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest price per stock over sliding hours as the watermarked file stream emits them."""
     return peaks_replay(_ticks(spark, data_dir))
 
 
@@ -91,6 +92,7 @@ def late_tick_audit(ticks: DataFrame) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks whose window contributions the peak stream drops as late, with the watermark and windows lost."""
     return late_tick_audit(_ticks(spark, data_dir))
 
 

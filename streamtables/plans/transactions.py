@@ -43,6 +43,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction message decoded, with the broker time as its timestamp."""
     return decode_transaction_records(_records(spark, data_dir))
 
 
@@ -84,6 +85,7 @@ def store_windows(transactions: DataFrame, size: str = "5 minutes") -> DataFrame
 
 
 def store_transaction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct transactions per store and 5-minute window of broker time."""
     return store_windows(decode_transaction_records(_records(spark, data_dir)))
 
 
