@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamtables.functions import (
     epoch_seconds_to_timestamp, floor_time, parse_decimal, parse_int32, parse_utc_seconds,

@@ -3,8 +3,6 @@
 import random
 from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import functions as F
 
 from streamtables.operators.joins import enrich, interval_pairs, small_enough
 from streamtables.streaming import replay

@@ -5,11 +5,9 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from streamtables.operators.records import decode_json
 from streamtables.plans import ads, departments, metrics, ratings, sensors, ticks, words
-from streamtables.sources.files import read_files
 from streamtables.streaming.sinks import (
-    batch_writer, current_snapshot, drain, latest_rows, write_batches, write_stream,
+    batch_writer, drain, latest_rows, write_batches, write_stream,
 )
 from tests.streams import new_dir, write_batch_files, write_text_files
 
