@@ -132,7 +132,7 @@ def test_attribution_replay_outer_rows(spark):
     assert semi == {1, 2}
 
 
-def test_attribution_stream_inner_and_left(spark):
+def test_attribution_stream_emits_outer_rows_after_the_watermark(spark):
     isrc, csrc = new_dir(), new_dir()
     write_batch_files(isrc, [ad_table(IMPS[0], hm(12, 0, 5), "impression_time"),
                              ad_table(IMPS[1], hm(13, 0, 5), "impression_time")])
@@ -140,14 +140,17 @@ def test_attribution_stream_inner_and_left(spark):
                              ad_table(CLKS[1], hm(13, 0, 5), "click_time")])
     ischema = "ad_id long, impression_time timestamp, arrival_time timestamp"
     cschema = "ad_id long, click_time timestamp, arrival_time timestamp"
-    for how in ("inner", "left_outer"):
+    for how in ("inner", "left_outer", "right_outer", "full_outer", "left_semi"):
         imp = spark.readStream.schema(ischema).option("maxFilesPerTrigger", 1).parquet(isrc)
         clk = spark.readStream.schema(cschema).option("maxFilesPerTrigger", 1).parquet(csrc)
         out, cp = new_dir(), new_dir()
         drain(write_stream(ads.attribution_stream(imp, clk, how), "parquet", checkpoint=cp, path=out,
                            trigger="available_now"))
-        got = {(r.impressionAdId, r.clickAdId) for r in spark.read.parquet(out).collect()}
-        assert EXPECTED["inner"] <= got <= EXPECTED[how], how
+        rows = spark.read.parquet(out).collect()
+        if how == "left_semi":
+            assert sorted(r.impressionAdId for r in rows) == [1, 2]
+        else:
+            assert {(r.impressionAdId, r.clickAdId) for r in rows} == EXPECTED[how], how
 
 
 def test_department_join_kinds(spark):
