@@ -37,19 +37,51 @@ def small_enough(dim: DataFrame, max_rows: int) -> bool:
 
 
 def enrich(df: DataFrame, dim: DataFrame, condition: Column, how: str = "inner", *,
+           keys: tuple[str, str] | None = None,
            broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``df`` to the dimension ``dim`` on ``condition``.
 
     ``how`` is ``inner``, ``left_outer`` or ``left_semi`` on a stream, and
     additionally ``right_outer`` or ``full_outer`` on tables. The dimension
-    is broadcast when it is proven small and the join type allows it.
+    is broadcast when it is proven small.
+
+    A right or full outer join cannot broadcast the dimension directly, and
+    a shuffle on a key with only a few values (such as a department number)
+    would put all facts in a few tasks. Given the equi-join ``keys``
+    (fact column, dimension column), a small dimension is instead broadcast
+    into an inner or left outer join, and the dimension rows no fact
+    matched are added from the (small) set of matched keys.
     """
-    broadcastable = how in ("inner", "left_outer", "left_semi", "left_anti")
-    if broadcastable and broadcast_max_rows is not None and small_enough(dim, broadcast_max_rows):
+    small = broadcast_max_rows is not None and small_enough(dim, broadcast_max_rows)
+    if how in ("right_outer", "full_outer") and small and keys is not None:
+        fact_key, dim_key = keys
+        joined = df.join(F.broadcast(dim), condition, "inner" if how == "right_outer" else "left_outer")
+        matched = df.select(F.col(fact_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+        lonely = dim.join(matched, dim[dim_key] == matched["__k"], "left_anti")
+        padding = [F.lit(None).cast(t).alias(c) for c, t in df.dtypes]
+        return joined.unionByName(lonely.select(*padding, *dim.columns))
+    if small and how in ("inner", "left_outer", "left_semi", "left_anti"):
         dim = F.broadcast(dim)
     return df.join(dim, condition, how)
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Equi-join on ``key`` with every key spread over ``buckets`` tasks.
+
+    Each left row goes to one bucket chosen by a hash of the whole row
+    (repeatable after a failure); each right row is copied into every
+    bucket. A key holding a third of all rows then costs ``buckets`` tasks
+    instead of one, at the price of ``buckets`` copies of the right side,
+    so the smaller side belongs on the right. Works on streams too.
+    """
+    if buckets <= 1:
+        return left.join(right, key)
+    salted_left = left.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                                   F.lit(buckets)).cast("int"))
+    salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_left.join(salted_right, [key, "__salt"]).drop("__salt")
+
+
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
                   times: tuple[str, str], within: str, delays: tuple[str, str] | None = None,
                   how: str = "inner") -> DataFrame:

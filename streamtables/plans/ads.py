@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import interval_join, interval_pairs
+from streamtables.operators.joins import interval_join, interval_pairs, salted_join
 from streamtables.operators.records import sample_rows
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
@@ -41,14 +41,17 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- unbounded matching
 
-def match_all(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def match_all(impressions: DataFrame, clicks: DataFrame, buckets: int = 8) -> DataFrame:
     """Every (impression, click) pair of the same ad, however far apart.
 
-    On streams nothing expires: both sides are kept in state forever.
+    The join is salted: each ad's impressions are spread over ``buckets``
+    tasks and its (fewer) clicks copied to each, so a popular ad does not
+    land in one task. On streams nothing expires: both sides are kept in
+    state forever.
     """
     imp = impressions.select("ad_id", "impression_time")
     clk = clicks.select("ad_id", "click_time")
-    return imp.join(clk, "ad_id").select("ad_id", "impression_time", "click_time")
+    return salted_join(imp, clk, "ad_id", buckets).select("ad_id", "impression_time", "click_time")
 
 
 def match_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

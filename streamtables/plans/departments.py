@@ -43,7 +43,8 @@ def lookup(ids: DataFrame, dim: DataFrame, how: str = "inner") -> DataFrame:
     """Employees joined to their departments (``how`` as in ``enrich``)."""
     emp = employees(ids)
     keyed = department_key(dim)
-    joined = enrich(emp, keyed, emp["departmentId"] == keyed["__dept"], how)
+    joined = enrich(emp, keyed, emp["departmentId"] == keyed["__dept"], how,
+                    keys=("departmentId", "__dept"))
     if how in ("left_semi", "left_anti"):
         return joined.select(*EMPLOYEE_COLUMNS)
     return joined.select(*OUTPUT_COLUMNS)

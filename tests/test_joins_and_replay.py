@@ -94,3 +94,22 @@ def test_final_watermark_is_smallest(spark):
     w = spark.range(1).select(replay.final_watermark(
         [replay.TimedInput(da, "t", 60), replay.TimedInput(db, "t", 120)]).alias("w")).first().w
     assert w == T0 + timedelta(minutes=58)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from streamtables.operators.joins import salted_join
+    left = spark.createDataFrame(_random_events(3, 200, [1, 2], 600, hot=1) * 2, "k long, lt timestamp")
+    right = spark.createDataFrame(_random_events(4, 50, [1, 3], 600, hot=1), "k long, rt timestamp")
+    plain = sorted(map(tuple, left.join(right, "k").collect()))
+    assert sorted(map(tuple, salted_join(left, right, "k", 5).select("k", "lt", "rt").collect())) == plain
+
+
+def test_outer_lookup_without_a_skewed_shuffle(spark):
+    facts = spark.createDataFrame([(i, i % 3) for i in range(30)] + [(99, None)], "id long, k long")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (5, "z"), (5, "z2")], "d long, name string")
+    cond = facts.k == dim.d
+    for how in ("right_outer", "full_outer"):
+        fast = enrich(facts, dim, cond, how, keys=("k", "d"))
+        plain = facts.join(dim, cond, how)
+        assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
