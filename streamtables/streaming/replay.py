@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.time import floor_time
+from streamtables.operators.joins import small_enough
 
 BLOCK_SECONDS = 86_400
 
@@ -122,6 +123,19 @@ def watermarks(inputs: Sequence[TimedInput]) -> tuple[DataFrame, Column]:
     return batch_watermarks(inputs, maxima), final_watermark(inputs, maxima)
 
 
+MARKS_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def tag_watermark(rows: DataFrame, marks: DataFrame, batch_col: str = "batch") -> DataFrame:
-    """Attach each row's batch watermark as column ``watermark``."""
-    return rows.join(marks.withColumnRenamed("batch", batch_col), batch_col, "left")
+    """Attach each row's batch watermark as column ``watermark``.
+
+    ``marks`` has one small row per batch; it is broadcast after its row
+    count is checked (two million batches is about two years of 30-second
+    triggers), so the rows are never shuffled by batch and a burst that
+    puts many rows in one batch does not load one task. A longer history
+    takes the shuffled join.
+    """
+    marks = marks.withColumnRenamed("batch", batch_col)
+    if small_enough(marks, MARKS_BROADCAST_MAX_ROWS):
+        marks = F.broadcast(marks)
+    return rows.join(marks, batch_col, "left")
