@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # File streams list thousands of small landed files per batch; a few
+    # listing tasks, each handling many folders, beat one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
