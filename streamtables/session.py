@@ -45,17 +45,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``.
-    Jobs never invent a machine-local folder: when neither is set the caller
-    must set one (``spark.sparkContext.setCheckpointDir``).
+    Read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``,
+    else the session's default streaming checkpoint location, else a folder
+    in the SQL warehouse (the cluster's shared table storage). Jobs never
+    invent a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    for key in ("spark.checkpoint.dir",):
+        configured = sc.getConf().get(key, None)
+        if configured:
+            return configured.rstrip("/")
+    streaming = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if streaming:
+        return streaming.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/_streamtables_checkpoints"
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir or call "
         "spark.sparkContext.setCheckpointDir(<shared path>) first")

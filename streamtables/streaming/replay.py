@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.time import floor_time
 from streamtables.operators.joins import small_enough
+from streamtables.session import run_folder
 
 BLOCK_SECONDS = 86_400
 
@@ -66,7 +67,19 @@ def batch_maxima(inputs: Sequence[TimedInput]) -> DataFrame:
         batches = per if batches is None else batches.unionByName(per, allowMissingColumns=True)
     if len(inputs) > 1:
         batches = batches.groupBy("batch").agg(*[F.max(n).alias(n) for n in names])
-    return batches.checkpoint(eager=True)
+    return _materialize(batches)
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small result: checkpoint it, or, where the
+    session names no checkpoint folder, write it as a table in the shared
+    folder the session does name and read it back."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, "batch_maxima")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def batch_watermarks(inputs: Sequence[TimedInput], maxima: DataFrame | None = None) -> DataFrame:
