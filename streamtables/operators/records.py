@@ -6,7 +6,7 @@ so they run the same on a batch table and on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,38 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def decode_delimited(df: DataFrame, fields: Sequence[tuple[str, Callable[[Column], Column] | None]],
+                     col: str = "value", sep: str = ",", *, on_error: str = "null",
+                     keep: Sequence[str] = (), drop_trailing_empty: bool = True) -> DataFrame:
+    """Decode a delimited text column into named, parsed fields.
+
+    ``fields`` lists ``(name, parser)`` in line order; a parser maps the
+    field's text to a typed column and returns null for unreadable text
+    (``None`` keeps the text as it is). Fields after the last are ignored.
+    ``on_error`` decides what happens to a line with a missing or unreadable
+    field: ``null`` keeps it with nulls, ``drop`` leaves it out, ``fail``
+    stops the job with an error naming the line.
+    """
+    parts = split_fields(col, sep, drop_trailing_empty=drop_trailing_empty)
+    raw = df.select(*[F.col(c) for c in keep], F.col(col).alias("__line"), parts.alias("__f"))
+    parsed = [(parser(field(F.col("__f"), i)) if parser else field(F.col("__f"), i)).alias(name)
+              for i, (name, parser) in enumerate(fields)]
+    out = raw.select(*keep, "__line", *parsed)
+    names = [name for name, _ in fields]
+    complete = F.lit(True)
+    for name in names:
+        complete = complete & F.col(name).isNotNull()
+    if on_error == "drop":
+        out = out.where(complete)
+    elif on_error == "fail":
+        guard = F.when(complete, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed line: "), F.coalesce(F.col("__line"), F.lit("null")))))
+        out = out.where(guard)
+    elif on_error != "null":
+        raise ValueError(f"unknown on_error policy {on_error!r}")
+    return out.select(*keep, *names)
+
+
 def decode_json(df: DataFrame, schema: StructType, col: str = "value",
                 keep: Sequence[str] = ()) -> DataFrame:
     """Decode a UTF-8 JSON message column into the schema's columns.

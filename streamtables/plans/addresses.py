@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.parse import parse_decimal
-from streamtables.operators.records import field, split_fields
+from streamtables.operators.records import decode_delimited
 from streamtables.operators.windows import assign_windows, windowed
 from streamtables.sources.tables import read_table
 
@@ -24,17 +24,15 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "address_hits")
 
 
-def decode_addresses(lines: DataFrame) -> DataFrame:
-    """``arrival_time, ip, timestamp, value`` for every line; ``timestamp`` is
-    null when the second field is absent or not a finite number."""
-    parts = split_fields("value", ",")
-    raw = lines.select("arrival_time", "value", parts.alias("__f"))
-    return raw.select(
-        "arrival_time",
-        field(F.col("__f"), 0).alias("ip"),
-        parse_decimal(field(F.col("__f"), 1), trim=True).alias("timestamp"),
-        "value",
-    )
+# The fields of an address line: the ip as sent, the epoch seconds as a number.
+FIELDS = [("ip", None), ("timestamp", lambda c: parse_decimal(c, trim=True))]
+
+
+def decode_addresses(lines: DataFrame, on_error: str = "null") -> DataFrame:
+    """``arrival_time, value, ip, timestamp`` per line; ``timestamp`` is null
+    when the second field is absent or not a finite number (``on_error`` as
+    in ``decode_delimited``)."""
+    return decode_delimited(lines, FIELDS, "value", ",", on_error=on_error, keep=["arrival_time", "value"])
 
 
 def decode_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +41,7 @@ def decode_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_hits(lines: DataFrame) -> DataFrame:
-    return decode_addresses(lines).where(F.col("timestamp").isNotNull())
+    return decode_addresses(lines, on_error="drop")
 
 
 def rejected_hits(lines: DataFrame) -> DataFrame:

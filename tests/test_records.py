@@ -95,3 +95,20 @@ def test_strict_decode_fails_on_a_bad_line(spark):
         assert "malformed rating line" in str(exc)
     else:
         raise AssertionError("a malformed line must fail the job")
+
+
+def test_decode_delimited_policies(spark):
+    from streamtables.functions.parse import parse_int32
+    from streamtables.operators.records import decode_delimited
+    # Made-up ip,count lines: one good, one short, one unreadable, one with an extra field.
+    lines = spark.createDataFrame([("a,1",), ("b",), ("c,x",), ("d,4,extra",)], "value string")
+    fields = [("name", None), ("n", parse_int32)]
+    kept = [tuple(r) for r in decode_delimited(lines, fields).collect()]
+    assert kept == [("a", 1), ("b", None), ("c", None), ("d", 4)]
+    assert [tuple(r) for r in decode_delimited(lines, fields, on_error="drop").collect()] == [("a", 1), ("d", 4)]
+    try:
+        decode_delimited(lines, fields, on_error="fail").collect()
+    except Exception as exc:
+        assert "malformed line: b" in str(exc)
+    else:
+        raise AssertionError("a short line must fail the job")
