@@ -136,4 +136,3 @@ SELECT time_bucket(INTERVAL 1 HOUR, e.emitted_at, TIMESTAMPTZ '1970-01-01 00:00:
        d.id, d.name, count(*) AS employees
 FROM {_EMP} e JOIN {_DEPT} d ON e.departmentId = d.k GROUP BY ALL
 """
-DEPARTMENT_CSV_SCAN_SQL = "SELECT id, name FROM departments"

@@ -131,6 +131,12 @@ def trends(readings: DataFrame, *, size: str = "2 hours", delay: str | None = No
     return out.select(*TREND_COLUMNS)
 
 
+def sensor_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean humidity and LPG per device and 2-hour window over the stored
+    history, as one batch job (the backfill of the trend stream)."""
+    return trends(with_instant(_readings(spark, data_dir)))
+
+
 def window_profile(readings: DataFrame, size: str = "2 hours") -> DataFrame:
     """Readings, temperature range, peak smoke, motion events and the share of
     lit readings per device and window."""
@@ -283,12 +289,6 @@ FROM sensor_readings GROUP BY device
 
 _TS = "make_timestamp(CAST(round(ts * 1000000) AS BIGINT))"
 
-SENSOR_TRENDS_SQL = f"""
-SELECT device, time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') + INTERVAL 2 HOUR AS window_end,
-       avg(humidity) AS humidity_avg, avg(lpg) AS lpg_avg
-FROM sensor_readings WHERE ts IS NOT NULL GROUP BY ALL
-"""
 
 DEVICE_WINDOW_PROFILE_SQL = f"""
 SELECT device, time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') AS window_start,
@@ -310,17 +310,9 @@ FROM k WHERE wm IS NULL OR ws + INTERVAL 1 HOUR > wm GROUP BY ALL
 HAVING ws + INTERVAL 1 HOUR <= (SELECT max(t) FROM r) - INTERVAL 2 HOUR
 """
 
-SENSOR_CSV_SCAN_SQL = f"""
-SELECT {_TS} AS ts, device, co, humidity, light, lpg, motion, smoke, temp FROM sensor_readings
-"""
-
-SENSOR_FILE_LANDING_SQL = f"""
-SELECT {_TS} AS ts, device, co, humidity, light, lpg, motion, smoke, temp, arrival_time FROM sensor_readings
-"""
-
-SENSOR_TRENDS_UPSERT_SQL = f"""
+SENSOR_WINDOW_AVERAGES_SQL = f"""
 SELECT device, time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') AS window_start,
        time_bucket(INTERVAL 2 HOUR, {_TS}, TIMESTAMP '1970-01-01') + INTERVAL 2 HOUR AS window_end,
-       avg(humidity) AS humidity_avg, avg(lpg) AS lpg_avg, max(arrival_time) AS updated_batch
+       avg(humidity) AS humidity_avg, avg(lpg) AS lpg_avg
 FROM sensor_readings WHERE ts IS NOT NULL GROUP BY ALL
 """

@@ -164,5 +164,3 @@ SELECT stock, time_bucket(INTERVAL 1 HOUR, tick_time, TIMESTAMPTZ '1970-01-01 00
        count(*) AS ticks, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
 FROM stock_ticks WHERE tick_time IS NOT NULL GROUP BY ALL
 """
-
-TICK_JSON_LANDING_SQL = "SELECT stock, tick_time, price, arrival_time FROM stock_ticks"

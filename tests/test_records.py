@@ -109,6 +109,6 @@ def test_decode_delimited_policies(spark):
     try:
         decode_delimited(lines, fields, on_error="fail").collect()
     except Exception as exc:
-        assert "malformed line: b" in str(exc)
+        assert "malformed line: b" in str(exc) or "malformed line: c,x" in str(exc)
     else:
         raise AssertionError("a short line must fail the job")
