@@ -16,6 +16,7 @@ from streamtables.functions.time import utc_date
 from streamtables.operators.records import decode_json
 from streamtables.operators.windows import windowed, window_of
 from streamtables.session import run_folder
+from streamtables.sources.files import read_topic
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming.sinks import drain, latest_rows, write_batches, write_stream
 
@@ -104,6 +105,15 @@ def land_topics(records: DataFrame, table: str, checkpoint: str, *, trigger: str
                         trigger=trigger, partition_by=["topic", "record_date"])
 
 
+def land_broker_topics(spark: SparkSession, servers: str, topics: str, table: str, checkpoint: str, *,
+                       trigger: str = "available_now"):
+    """Land topics straight from the broker: every partition from its
+    earliest offset, and the query fails if offsets were lost (for example
+    expired before they were read) rather than skipping them silently."""
+    records = read_topic(spark, servers, topics, starting_offsets="earliest", fail_on_data_loss=True)
+    return land_topics(records, table, checkpoint, trigger=trigger)
+
+
 def topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stored broker content from its earliest record."""
     work = run_folder(spark, "topic_landing")

@@ -20,7 +20,7 @@ from streamtables.operators.records import tokenize
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
 from streamtables.sources.tables import read_table, stream_table
-from streamtables.streaming.sinks import batch_writer, drain, latest_rows
+from streamtables.streaming.sinks import batch_writer, drain, latest_rows, write_topic
 
 TOKEN_COLUMNS = ["line_id", "pos", "token"]
 
@@ -79,6 +79,15 @@ def run_word_count(lines: DataFrame, records: str, table: str, checkpoint: str,
     return writer.start()
 
 
+def publish_word_counts(lines: DataFrame, servers: str, topic: str, checkpoint: str, *,
+                        trigger: str | None = "2 seconds"):
+    """Send changed word counts to a Kafka topic as unkeyed JSON ``value``
+    records on every trigger (update mode, at-least-once). Needs the Kafka
+    connector on the classpath."""
+    return write_topic(word_counts(lines).select("value"), servers, topic, checkpoint=checkpoint,
+                       mode="update", trigger=trigger)
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lines as a stream and read back each word's latest count."""
     work = run_folder(spark, "word_count")

@@ -98,7 +98,8 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], *,
 
     One aggregate keyed by ``keys``: each task keeps only its newest row per
     key before the shuffle, so a key updated in every batch costs one row
-    per task, not one per batch.
+    per task, not one per batch. A long-running job compacts the log by
+    writing this result to a new table from time to time.
     """
     stored = spark.read.parquet(path)
     values = [c for c in stored.columns if c not in keys and c != batch_col]
