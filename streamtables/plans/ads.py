@@ -144,6 +144,9 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
     pairs = _pairs(imp, clk)
     if how == "inner":
         return pairs
+    # The outer forms read the matches up to three times: compute the
+    # shuffled interval join once and cut its lineage.
+    pairs = replay.materialize(pairs)
     matched_imp = pairs.select("impressionAdId", "impressionTime").distinct()
     if how == "left_semi":
         return imp.join(matched_imp, ["impressionAdId", "impressionTime"], "left_semi")

@@ -67,13 +67,13 @@ def batch_maxima(inputs: Sequence[TimedInput]) -> DataFrame:
         batches = per if batches is None else batches.unionByName(per, allowMissingColumns=True)
     if len(inputs) > 1:
         batches = batches.groupBy("batch").agg(*[F.max(n).alias(n) for n in names])
-    return _materialize(batches)
+    return materialize(batches)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small result: checkpoint it, or, where the
-    session names no checkpoint folder, write it as a table in the shared
-    folder the session does name and read it back."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate result: checkpoint it, or, where
+    the session names no checkpoint folder, write it as a table in the
+    shared folder the session does name and read it back."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
