@@ -77,7 +77,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    path = run_folder(spark, "batch_maxima")
+    path = run_folder(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
