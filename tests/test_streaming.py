@@ -315,3 +315,24 @@ def test_fan_out_sends_the_same_rows_to_each_sink(spark):
     a = sorted(map(tuple, spark.read.parquet(outs[0]).collect()))
     b = sorted((r.line_id, r.value) for r in spark.read.json(outs[1]).collect())
     assert a == b == [(0, "a b"), (1, "b"), (5, "c")]
+
+
+def test_tick_files_land_one_document_per_file(spark):
+    src = new_dir()
+    # Two made-up landing files, each one pretty-printed JSON array.
+    write_text_files(src, {
+        "arrival_time=2024-03-04 00%3A01%3A00/a.json":
+            '[\n  {"stock": "ZQX1", "timestamp": "2024-03-04T00:00:30.5Z", "price": 10.25},\n'
+            '  {"stock": null, "timestamp": "2024-03-04T00:00:40Z", "price": null}\n]\n',
+        "arrival_time=2024-03-04 00%3A02%3A00/b.json":
+            '[\n  {"stock": "ÄBC", "timestamp": "2024-03-04T00:01:10Z", "price": -1.0}\n]\n',
+    })
+    table, cp = new_dir() + "/t", new_dir()
+    ticks.land_tick_files(spark, src, table, cp, files_per_trigger=1)
+    got = sorted(map(tuple, spark.read.parquet(table).select("stock", "tick_time", "price", "arrival_time")
+                     .collect()), key=str)
+    assert got == sorted([
+        ("ZQX1", datetime(2024, 3, 4, 0, 0, 30, 500000), 10.25, datetime(2024, 3, 4, 0, 1)),
+        (None, datetime(2024, 3, 4, 0, 0, 40), None, datetime(2024, 3, 4, 0, 1)),
+        ("ÄBC", datetime(2024, 3, 4, 0, 1, 10), -1.0, datetime(2024, 3, 4, 0, 2)),
+    ], key=str)
