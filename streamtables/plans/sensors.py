@@ -89,8 +89,12 @@ SUMMARY_SQL = f"SELECT device, readings, humidity_avg FROM {SUMMARY_VIEW}"
 def publish_summary(readings: DataFrame, view: str = SUMMARY_VIEW) -> DataFrame:
     """Readings and mean humidity per device, cached and registered as a view.
 
-    The caller owns the cache (``unpersist`` when done).
+    Publishing again first releases the cache of the view it replaces; the
+    caller releases the last one (``spark.catalog.uncacheTable(view)``).
     """
+    spark = readings.sparkSession
+    if spark.catalog.tableExists(view):
+        spark.catalog.uncacheTable(view)
     summary = aggregate(readings, ["device"], {
         "readings": F.count(F.lit(1)),
         "humidity_avg": F.avg("humidity"),

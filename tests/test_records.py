@@ -112,3 +112,13 @@ def test_decode_delimited_policies(spark):
         assert "malformed line: b" in str(exc) or "malformed line: c,x" in str(exc)
     else:
         raise AssertionError("a short line must fail the job")
+
+
+def test_summary_view_is_cached_and_replaced(spark, small_dir):
+    from streamtables.plans import sensors
+    first = sensors.sensor_summary(spark, small_dir)
+    assert spark.catalog.isCached(sensors.SUMMARY_VIEW)
+    total = spark.read.parquet(small_dir + "/sensor_readings.parquet").count()
+    assert first.agg(F.sum("readings")).first()[0] == total
+    sensors.sensor_summary(spark, small_dir)
+    assert spark.catalog.isCached(sensors.SUMMARY_VIEW)
