@@ -112,6 +112,26 @@ def batch_watermarks(inputs: Sequence[TimedInput], maxima: DataFrame | None = No
     return prior.select("batch", watermark.cast("timestamp").alias("watermark"))
 
 
+def previous_batch_watermarks(marks: DataFrame) -> DataFrame:
+    """``(batch, watermark)`` with each batch given its predecessor's watermark.
+
+    Spark 4 drops late rows with the watermark of the batch before (and
+    evicts state with the current one). The predecessor is found within
+    day blocks; the first batch of a block takes the last watermark of the
+    previous block, from a table with one row per block.
+    """
+    blocked = marks.withColumn("block", floor_time("batch", BLOCK_SECONDS))
+    in_block = Window.partitionBy("block").orderBy("batch")
+    lagged = blocked.select("batch", "block", F.lag("watermark").over(in_block).alias("__prev"),
+                            (F.row_number().over(in_block) == 1).alias("__first"))
+    last = blocked.groupBy("block").agg(F.max_by("watermark", "batch").alias("__last"))
+    over_blocks = Window.orderBy("block")
+    last = last.select("block", F.lag("__last").over(over_blocks).alias("__before"))
+    out = lagged.join(last, "block", "left")
+    return out.select("batch", F.when(F.col("__first"), F.col("__before"))
+                      .otherwise(F.col("__prev")).alias("watermark"))
+
+
 def final_watermark(inputs: Sequence[TimedInput], maxima: DataFrame | None = None) -> Column:
     """The watermark after the last batch, as a literal instant column: the
     smallest of each input's greatest event time minus its delay.
@@ -130,10 +150,20 @@ def final_watermark(inputs: Sequence[TimedInput], maxima: DataFrame | None = Non
     return F.timestamp_micros(F.lit(min(values)))
 
 
-def watermarks(inputs: Sequence[TimedInput]) -> tuple[DataFrame, Column]:
-    """Per-batch watermarks and the final watermark from one pass over the inputs."""
+def watermarks(inputs: Sequence[TimedInput], *, late_by: str = "current") -> tuple[DataFrame, Column]:
+    """Per-batch watermarks and the final watermark from one pass over the inputs.
+
+    ``late_by="current"`` judges a batch's rows by that batch's watermark
+    (the rule of Spark 3); ``"previous"`` by the batch before's, as Spark 4
+    filters late rows.
+    """
     maxima = batch_maxima(inputs)
-    return batch_watermarks(inputs, maxima), final_watermark(inputs, maxima)
+    marks = batch_watermarks(inputs, maxima)
+    if late_by == "previous":
+        marks = previous_batch_watermarks(marks)
+    elif late_by != "current":
+        raise ValueError(f"unknown late_by {late_by!r}")
+    return marks, final_watermark(inputs, maxima)
 
 
 MARKS_BROADCAST_MAX_ROWS = 2_000_000

@@ -113,3 +113,15 @@ def test_outer_lookup_without_a_skewed_shuffle(spark):
         plain = facts.join(dim, cond, how)
         assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
         assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previous_batch_watermarks_cross_blocks(spark):
+    rows = [(T0 + timedelta(hours=h), T0 + timedelta(hours=h - 1)) for h in (1, 5, 23, 25, 26, 49)]
+    marks = spark.createDataFrame(rows, "batch timestamp, watermark timestamp")
+    got = {r.batch: r.watermark for r in replay.previous_batch_watermarks(marks).collect()}
+    want = {}
+    prev = None
+    for b, w in rows:
+        want[b] = prev
+        prev = w
+    assert got == want

@@ -69,6 +69,9 @@ def test_replay_follows_the_stated_batch_rule(spark):
     assert got == {hm(12, 0): 1, hm(12, 5): 2, hm(12, 30): 4, hm(12, 20): 32}
     closed = {r.window_start: r.total for r in metrics.totals_replay(records, closed_only=True).collect()}
     assert closed == {hm(12, 0): 1, hm(12, 5): 2}
+    # Judged by the previous batch's watermark, the replay gives what a Spark 4 stream gives.
+    spark4 = {r.window_start: r.total for r in metrics.totals_replay(records, late_by="previous").collect()}
+    assert spark4 == {hm(12, 0): 9, hm(12, 5): 2, hm(12, 30): 4, hm(12, 20): 32}
 
 
 def tick_table(rows, arrival):
@@ -336,3 +339,36 @@ def test_tick_files_land_one_document_per_file(spark):
         (None, datetime(2024, 3, 4, 0, 0, 40), None, datetime(2024, 3, 4, 0, 1)),
         ("ÄBC", datetime(2024, 3, 4, 0, 1, 10), -1.0, datetime(2024, 3, 4, 0, 2)),
     ], key=str)
+
+
+def test_replay_models_a_real_stream_batch_by_batch(spark):
+    import random
+    rng = random.Random(3)
+    batches, records = [], []
+    clock = hm(12, 0)
+    for i in range(24):
+        rows = []
+        for _ in range(rng.randint(1, 3)):
+            clock += timedelta(seconds=rng.randint(20, 200))
+            late = rng.random() < 0.3
+            t = clock - timedelta(minutes=rng.randint(8, 40)) if late else clock
+            rows.append((t, rng.choice(["a", "b"]), rng.randint(1, 5)))
+        batches.append(rows)
+        for t, name, c in rows:
+            value = f'{{"event_time": "{t.isoformat()}Z", "name": "{name}", "count": {c}}}'
+            records.append(("metrics", 0, len(records), hm(13, 0) + timedelta(seconds=10 * i), None,
+                            value.encode()))
+    src = new_dir()
+    write_batch_files(src, [pa.table({
+        "event_time": pa.array([r[0] for r in b], pa.timestamp("us", tz="UTC")),
+        "name": pa.array([r[1] for r in b], pa.string()),
+        "count": pa.array([r[2] for r in b], pa.int32())}) for b in batches])
+    out, cp = new_dir() + "/t", new_dir()
+    drain(write_batches(metrics.window_totals(_metric_stream(spark, src), delay="10 minutes"), out,
+                        checkpoint=cp, mode="update", trigger="available_now"))
+    streamed = sorted(map(tuple, latest_rows(spark, out, ["window_start", "name"]).collect()))
+    table = spark.createDataFrame(records, "topic string, partition_id int, record_offset long, "
+                                           "record_time timestamp, record_key binary, value binary")
+    replayed = sorted(map(tuple, metrics.totals_replay(table, late_by="previous").collect()))
+    assert streamed == replayed
+    assert replayed != sorted(map(tuple, metrics.totals_replay(table).collect()))
