@@ -103,7 +103,7 @@ def attribution_stream(impressions: DataFrame, clicks: DataFrame, how: str = "in
 # ---------------------------------------------------------------- batch replay
 
 def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,
-              delays: tuple[int, int] = (60, 120)):
+              delays: tuple[int, int] = (60, 120), late_by: str = "current"):
     """Rows the streaming join keeps, and the final watermark.
 
     Batches are arrival times floored to ``batch_seconds``; a row is late
@@ -114,7 +114,7 @@ def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10
     clk = clicks.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
     inputs = [replay.TimedInput(imp, "impression_time", delays[0]),
               replay.TimedInput(clk, "click_time", delays[1])]
-    marks, closed_by = replay.watermarks(inputs)
+    marks, closed_by = replay.watermarks(inputs, late_by=late_by)
     imp_kept = (replay.tag_watermark(imp, marks)
                 .where(F.col("watermark").isNull() | (F.col("impression_time") >= F.col("watermark")))
                 .select(F.col("ad_id").alias("impressionAdId"), F.col("impression_time").alias("impressionTime")))
@@ -131,7 +131,8 @@ def _pairs(imp: DataFrame, clk: DataFrame) -> DataFrame:
             .select(F.col("ad_id").alias("impressionAdId"), "impressionTime", "clickAdId", "clickTime"))
 
 
-def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "inner") -> DataFrame:
+def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "inner", *,
+                       late_by: str = "current") -> DataFrame:
     """What the streaming attribution join emits over the whole history.
 
     ``inner`` gives every matching pair of kept rows; ``left_outer`` adds the
@@ -140,7 +141,7 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
     impression older than the final watermark; ``full_outer`` adds both;
     ``left_semi`` lists each kept impression with a match once per copy.
     """
-    imp, clk, closed = kept_rows(impressions, clicks)
+    imp, clk, closed = kept_rows(impressions, clicks, late_by=late_by)
     pairs = _pairs(imp, clk)
     if how == "inner":
         return pairs

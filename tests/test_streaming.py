@@ -372,3 +372,44 @@ def test_replay_models_a_real_stream_batch_by_batch(spark):
     replayed = sorted(map(tuple, metrics.totals_replay(table, late_by="previous").collect()))
     assert streamed == replayed
     assert replayed != sorted(map(tuple, metrics.totals_replay(table).collect()))
+
+
+def test_attribution_replay_models_a_real_join_stream(spark):
+    import random
+    rng = random.Random(8)
+    imp_batches, clk_batches, imp_rows, clk_rows = [], [], [], []
+    clock = hm(12, 0)
+    for i in range(16):
+        arrival = hm(13, 0) + timedelta(seconds=10 * i)
+        imps, clks = [], []
+        for _ in range(rng.randint(1, 3)):
+            clock += timedelta(seconds=rng.randint(5, 40))
+            t = clock - timedelta(minutes=rng.randint(2, 6)) if rng.random() < 0.25 else clock
+            imps.append((rng.randint(1, 3), t))
+        for _ in range(rng.randint(0, 3)):
+            t = clock - timedelta(seconds=rng.randint(0, 90))
+            if rng.random() < 0.25:
+                t -= timedelta(minutes=rng.randint(3, 8))
+            clks.append((rng.randint(1, 3), t))
+        imp_batches.append(ad_table(imps, arrival, "impression_time"))
+        clk_batches.append(ad_table(clks, arrival, "click_time"))
+        imp_rows += [(a, t, arrival) for a, t in imps]
+        clk_rows += [(a, t, arrival) for a, t in clks]
+    isrc, csrc = new_dir(), new_dir()
+    write_batch_files(isrc, imp_batches)
+    write_batch_files(csrc, clk_batches)
+    imp = spark.readStream.schema("ad_id long, impression_time timestamp, arrival_time timestamp") \
+        .option("maxFilesPerTrigger", 1).parquet(isrc)
+    clk = spark.readStream.schema("ad_id long, click_time timestamp, arrival_time timestamp") \
+        .option("maxFilesPerTrigger", 1).parquet(csrc)
+    out, cp = new_dir(), new_dir()
+    drain(write_stream(ads.attribution_stream(imp, clk, "inner"), "parquet", checkpoint=cp, path=out,
+                       trigger="available_now"))
+    streamed = sorted(map(tuple, spark.read.parquet(out).select(*ads.PAIR_COLUMNS).collect()))
+    idf = spark.createDataFrame(imp_rows, "ad_id long, impression_time timestamp, arrival_time timestamp")
+    cdf = spark.createDataFrame(clk_rows, "ad_id long, click_time timestamp, arrival_time timestamp")
+    replayed = sorted(map(tuple, ads.attribution_replay(idf, cdf, "inner", late_by="previous").collect()))
+    assert streamed == replayed
+    every_pair = sorted((a, t, b, u) for a, t, _ in imp_rows for b, u, _ in clk_rows
+                        if a == b and t <= u <= t + timedelta(minutes=1))
+    assert len(replayed) < len(every_pair)  # some rows were late and dropped
