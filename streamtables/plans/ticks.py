@@ -45,17 +45,19 @@ def peaks_stream(ticks: DataFrame, *, delay: str = "2 hours") -> DataFrame:
     return out.select(*PEAK_COLUMNS)
 
 
-def _tagged(ticks: DataFrame) -> tuple[DataFrame, Column]:
+def _tagged(ticks: DataFrame, late_by: str = "current") -> tuple[DataFrame, Column]:
     """Ticks with a time, each tagged with its file's batch watermark."""
     timed = (ticks.where(F.col("tick_time").isNotNull())
              .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "tick_time", DELAY_SECONDS)])
+    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "tick_time", DELAY_SECONDS)],
+                                         late_by=late_by)
     return replay.tag_watermark(timed, marks), closed_by
 
 
-def peaks_replay(ticks: DataFrame) -> DataFrame:
-    """Append-mode peaks when every file is a micro-batch, as one batch job."""
-    tagged, closed_by = _tagged(ticks)
+def peaks_replay(ticks: DataFrame, *, late_by: str = "current") -> DataFrame:
+    """Append-mode peaks when every file is a micro-batch, as one batch job
+    (``late_by`` as in ``replay.watermarks``)."""
+    tagged, closed_by = _tagged(ticks, late_by)
     windows = tagged.withColumn("window", F.window("tick_time", f"{SIZE_SECONDS} seconds",
                                                    f"{SLIDE_SECONDS} seconds"))
     kept = windows.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))

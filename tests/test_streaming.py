@@ -413,3 +413,31 @@ def test_attribution_replay_models_a_real_join_stream(spark):
     every_pair = sorted((a, t, b, u) for a, t, _ in imp_rows for b, u, _ in clk_rows
                         if a == b and t <= u <= t + timedelta(minutes=1))
     assert len(replayed) < len(every_pair)  # some rows were late and dropped
+
+
+def test_peaks_replay_models_a_real_append_stream(spark):
+    import random
+    rng = random.Random(21)
+    files, rows = [], []
+    clock = hm(0, 0)
+    for i in range(14):
+        arrival = clock + timedelta(minutes=1)
+        batch = []
+        for _ in range(rng.randint(1, 3)):
+            clock += timedelta(minutes=rng.randint(10, 50))
+            t = clock - timedelta(hours=rng.uniform(1.5, 4)) if rng.random() < 0.3 else clock
+            batch.append((t, round(rng.uniform(1, 100), 2)))
+        files.append(tick_table(batch, arrival))
+        rows += [("S", t, p, arrival) for t, p in batch]
+    src = new_dir()
+    write_batch_files(src, files)
+    schema = "stock string, tick_time timestamp, price double, arrival_time timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out, cp = new_dir(), new_dir()
+    drain(write_stream(ticks.peaks_stream(stream), "parquet", checkpoint=cp, path=out,
+                       trigger="available_now"))
+    streamed = sorted(map(tuple, spark.read.parquet(out).select(*ticks.PEAK_COLUMNS).collect()))
+    table = spark.createDataFrame(rows, schema)
+    replayed = sorted(map(tuple, ticks.peaks_replay(table, late_by="previous").collect()))
+    assert streamed == replayed
+    assert ticks.late_tick_audit(table).count() > 0  # the input does have late ticks
