@@ -176,7 +176,7 @@ def smoke_peaks_stream(readings: DataFrame, *, size: str = "1 hour", delay: str
 
 
 def smoke_peaks_replay(readings: DataFrame, *, size_seconds: int = 3600,
-                       delay_seconds: int = 7200) -> DataFrame:
+                       delay_seconds: int = 7200, late_by: str = "current") -> DataFrame:
     """The append-mode result of :func:`smoke_peaks_stream` when every file
     (one ``arrival_time``) is a micro-batch, computed as one batch job.
 
@@ -185,7 +185,8 @@ def smoke_peaks_replay(readings: DataFrame, *, size_seconds: int = 3600,
     """
     timed = (with_instant(readings).where(F.col("ts").isNotNull())
              .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "ts", delay_seconds)])
+    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "ts", delay_seconds)],
+                                         late_by=late_by)
     kept = (replay.tag_watermark(timed, marks)
             .withColumn("window", F.window("ts", f"{size_seconds} seconds"))
             .where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))))

@@ -441,3 +441,39 @@ def test_peaks_replay_models_a_real_append_stream(spark):
     replayed = sorted(map(tuple, ticks.peaks_replay(table, late_by="previous").collect()))
     assert streamed == replayed
     assert ticks.late_tick_audit(table).count() > 0  # the input does have late ticks
+
+
+def topic_table(rows):
+    return pa.table({
+        "topic": pa.array([r[0] for r in rows], pa.string()),
+        "partition_id": pa.array([r[1] for r in rows], pa.int32()),
+        "record_offset": pa.array([r[2] for r in rows], pa.int64()),
+        "record_time": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
+        "record_key": pa.array([r[4] for r in rows], pa.binary()),
+        "value": pa.array([r[5] for r in rows], pa.binary()),
+    })
+
+
+def test_topic_landing_is_exactly_once_across_restarts(spark):
+    from streamtables.plans import transactions
+    # Made-up broker records, one redelivered with a new offset.
+    first = [("metrics", 0, 0, hm(23, 59, 59), None, b'{"name": "a"}'),
+             ("transactions", 1, 0, hm(12, 0), b"u1", b'{"user_id": "u1"}')]
+    second = [("transactions", 1, 1, D + timedelta(days=1), b"u1", b'{"user_id": "u1"}')]
+    src = new_dir()
+    write_batch_files(src, [topic_table(first)])
+    schema = spark.read.parquet(src).schema
+    table, cp = new_dir() + "/t", new_dir()
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        drain(transactions.land_topics(stream, table, cp))
+
+    run()
+    write_batch_files(src, [topic_table(second)], start=1)
+    run()
+    run()
+    landed = spark.read.parquet(table)
+    assert landed.count() == 3
+    days = {(r.topic, str(r.record_date)) for r in landed.collect()}
+    assert days == {("metrics", "2024-01-01"), ("transactions", "2024-01-01"), ("transactions", "2024-01-02")}
