@@ -152,7 +152,7 @@ def window_profile(readings: DataFrame, size: str = "2 hours") -> DataFrame:
         "temp_max": F.max("temp"),
         "smoke_max": F.max("smoke"),
         "motion_events": F.count(F.when(F.col("motion"), 1)),
-        "light_share": F.sum(lit) / F.count(lit),
+        "light_share": F.try_divide(F.sum(lit), F.count(lit)),
     })
     return out.select("device", "window_start", "window_end", "readings", "temp_min",
                       "temp_max", "smoke_max", "motion_events", "light_share")
