@@ -124,6 +124,31 @@ def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10
     return imp_kept, clk_kept, closed_by
 
 
+def late_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,
+              delays: tuple[int, int] = (60, 120)) -> DataFrame:
+    """Impressions and clicks the attribution stream drops as late: every
+    row whose event time is below its batch's watermark, with ``side``,
+    the row's columns and that watermark. Repeated rows are listed each time."""
+    imp = (impressions.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
+           .withColumnRenamed("impression_time", "event_time"))
+    clk = (clicks.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
+           .withColumnRenamed("click_time", "event_time"))
+    marks, _ = replay.watermarks([replay.TimedInput(imp, "event_time", delays[0]),
+                                  replay.TimedInput(clk, "event_time", delays[1])])
+    parts = []
+    for side, rows in (("impression", imp), ("click", clk)):
+        late = (replay.tag_watermark(rows, marks)
+                .where(F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))))
+        parts.append(late.select(F.lit(side).alias("side"), "ad_id", "event_time", "arrival_time",
+                                 "watermark"))
+    return parts[0].unionByName(parts[1])
+
+
+def late_attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the click attribution stream discards as too late, for monitoring."""
+    return late_rows(_impressions(spark, data_dir), _clicks(spark, data_dir))
+
+
 def _pairs(imp: DataFrame, clk: DataFrame) -> DataFrame:
     left = imp.withColumnRenamed("impressionAdId", "ad_id")
     right = clk.withColumn("ad_id", F.col("clickAdId"))
@@ -302,6 +327,12 @@ lc AS (SELECT NULL::BIGINT, NULL::TIMESTAMPTZ, ad_id, click_time
 """
 
 ATTRIBUTE_CLICKS_SQL = _KEPT_SQL + "SELECT * FROM pairs"
+LATE_ATTRIBUTION_ROWS_SQL = _KEPT_SQL + """
+SELECT 'impression' AS side, ad_id, impression_time AS event_time, arrival_time, wm AS watermark
+FROM ib JOIN wm USING (batch) WHERE impression_time < wm
+UNION ALL
+SELECT 'click', ad_id, click_time, arrival_time, wm FROM cb JOIN wm USING (batch) WHERE click_time < wm
+"""
 ATTRIBUTE_CLICKS_LEFT_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM li"
 ATTRIBUTE_CLICKS_RIGHT_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM lc"
 ATTRIBUTE_CLICKS_FULL_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM li UNION ALL SELECT * FROM lc"
