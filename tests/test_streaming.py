@@ -477,3 +477,17 @@ def test_topic_landing_is_exactly_once_across_restarts(spark):
     assert landed.count() == 3
     days = {(r.topic, str(r.record_date)) for r in landed.collect()}
     assert days == {("metrics", "2024-01-01"), ("transactions", "2024-01-01"), ("transactions", "2024-01-02")}
+
+
+def test_stream_table_reads_single_files_and_folders(spark):
+    from streamtables.sources.tables import stream_table
+    root = new_dir()
+    spark.range(10).repartition(3).write.parquet(root + "/many.parquet")
+    pa_table = pa.table({"id": pa.array(range(5), pa.int64())})
+    import pyarrow.parquet as pq
+    pq.write_table(pa_table, root + "/one.parquet")
+    for name, n in (("many", 10), ("one", 5)):
+        out, cp = new_dir(), new_dir()
+        drain(write_stream(stream_table(spark, root, name, files_per_trigger=1), "parquet",
+                           checkpoint=cp, path=out, trigger="available_now"))
+        assert spark.read.parquet(out).count() == n
