@@ -113,11 +113,13 @@ def sample_rows(df: DataFrame, fraction: float, *, seed: int | None = None,
     """Keep each row independently with probability ``fraction``.
 
     Without ``key`` every row, repeated rows included, draws its own
-    uniform number (repeatable for a fixed ``seed`` and input layout). With
+    uniform number (repeatable for a fixed ``seed`` and input layout; a new
+    sample each run without one). With
     ``key`` the decision is a hash of the key, so the same key is always
     kept or always dropped, whatever the partitioning.
     """
     if key is None:
-        return df.where(F.rand(seed if seed is not None else 0) < F.lit(fraction))
+        draw = F.rand(seed) if seed is not None else F.rand()
+        return df.where(draw < F.lit(fraction))
     bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed or 0)), F.lit(1_000_000))
     return df.where(bucket < F.lit(int(round(fraction * 1_000_000))))
