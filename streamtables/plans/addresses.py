@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamtables.functions.parse import parse_decimal
 from streamtables.operators.records import decode_delimited
 from streamtables.operators.windows import assign_windows, windowed
+from streamtables.session import run_folder
 from streamtables.sources.tables import read_table
 
 WINDOW = "30 seconds"
@@ -57,8 +58,11 @@ def repeats(lines: DataFrame) -> DataFrame:
 
 
 def repeated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats of each (ip, timestamp) record per 30-second arrival window, every 10 seconds."""
-    return repeats(_hits(spark, data_dir))
+    """Repeats of each (ip, timestamp) record per 30-second arrival window,
+    every 10 seconds, stored beside the quarantine of rejected lines."""
+    work = run_folder(spark, "repeated_clicks")
+    write_repeats(_hits(spark, data_dir), f"{work}/repeats", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/repeats")
 
 
 def write_repeats(lines: DataFrame, table: str, quarantine_table: str) -> None:
