@@ -100,6 +100,18 @@ def attribution_stream(impressions: DataFrame, clicks: DataFrame, how: str = "in
     return joined.select(*PAIR_COLUMNS)
 
 
+def run_attribution(impressions: DataFrame, clicks: DataFrame, table: str, checkpoint: str, *,
+                    how: str = "inner", trigger: str | None = "available_now"):
+    """The live attribution job: both streams watermarked (1 and 2 minutes),
+    matches appended to a Parquet table; join state lives in the checkpoint,
+    so a rerun resumes where it stopped. Returns the query."""
+    query = write_stream(attribution_stream(impressions, clicks, how), "parquet", mode="append",
+                         checkpoint=checkpoint, path=table, trigger=trigger)
+    if trigger == "available_now":
+        drain(query)
+    return query
+
+
 # ---------------------------------------------------------------- batch replay
 
 def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,

@@ -241,6 +241,16 @@ def run_trends(spark: SparkSession, source: str, table: str, checkpoint: str, *,
                         trigger="available_now"))
 
 
+def run_smoke_peaks(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+                    files_per_trigger: int = 1) -> None:
+    """The live smoke-peak job over a CSV directory: 2-hour watermark,
+    append mode, each closed (device, hour) written once to a Parquet table."""
+    stream = read_sensor_files(spark, source, streaming=True, files_per_trigger=files_per_trigger,
+                               with_arrival=True)
+    drain(write_stream(smoke_peaks_stream(stream), "parquet", mode="append", checkpoint=checkpoint,
+                       path=table, trigger="available_now"))
+
+
 def current_trends(spark: SparkSession, table: str) -> DataFrame:
     """The latest stored update of every (device, window)."""
     return latest_rows(spark, table, ["device", "window_start"]).select(*TREND_COLUMNS)

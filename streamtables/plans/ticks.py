@@ -137,6 +137,18 @@ def land_tick_files(spark: SparkSession, source: str, table: str, checkpoint: st
                        trigger="available_now"))
 
 
+def run_price_peaks(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+                    files_per_trigger: int = 1, trigger: str | None = "available_now") -> None:
+    """The live peak job: watch a JSON tick directory, watermark ticks by
+    2 hours, and append each closed (stock, window) peak once to a Parquet
+    table; a rerun with the same checkpoint resumes offsets and state."""
+    stream = read_tick_files(spark, source, streaming=True, files_per_trigger=files_per_trigger)
+    query = write_stream(peaks_stream(stream), "parquet", mode="append", checkpoint=checkpoint,
+                         path=table, trigger=trigger)
+    if trigger == "available_now":
+        drain(query)
+
+
 # Reference SQL (DuckDB) over a view named stock_ticks.
 _REPLAY = """
 WITH t AS (SELECT *, arrival_time AS batch, row_number() OVER () AS rid FROM stock_ticks WHERE tick_time IS NOT NULL),

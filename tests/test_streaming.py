@@ -491,3 +491,23 @@ def test_stream_table_reads_single_files_and_folders(spark):
         drain(write_stream(stream_table(spark, root, name, files_per_trigger=1), "parquet",
                            checkpoint=cp, path=out, trigger="available_now"))
         assert spark.read.parquet(out).count() == n
+
+
+def test_live_peak_job_over_tick_files_resumes(spark):
+    src = new_dir()
+    files = {
+        "arrival_time=2024-01-01 11%3A11%3A00/a.json":
+            '[{"stock": "S", "timestamp": "2024-01-01T10:05:00Z", "price": 10},'
+            ' {"stock": "S", "timestamp": "2024-01-01T10:40:00Z", "price": 12},'
+            ' {"stock": "S", "timestamp": "2024-01-01T11:10:00Z", "price": 11}]',
+        "arrival_time=2024-01-01 13%3A31%3A00/b.json":
+            '[{"stock": "S", "timestamp": "2024-01-01T13:30:00Z", "price": 1}]',
+    }
+    items = list(files.items())
+    table, cp = new_dir() + "/t", new_dir()
+    write_text_files(src, dict(items[:1]))
+    ticks.run_price_peaks(spark, src, table, cp)
+    write_text_files(src, dict(items[1:]), start=1)
+    ticks.run_price_peaks(spark, src, table, cp)
+    got = sorted((r.window_start, r.max_price) for r in spark.read.parquet(table).collect())
+    assert got == [(hm(9, 30), 10.0), (hm(10, 0), 12.0), (hm(10, 30), 12.0)]
