@@ -511,3 +511,25 @@ def test_live_peak_job_over_tick_files_resumes(spark):
     ticks.run_price_peaks(spark, src, table, cp)
     got = sorted((r.window_start, r.max_price) for r in spark.read.parquet(table).collect())
     assert got == [(hm(9, 30), 10.0), (hm(10, 0), 12.0), (hm(10, 30), 12.0)]
+
+
+def test_attribution_job_resumes_join_state(spark):
+    ischema = "ad_id long, impression_time timestamp, arrival_time timestamp"
+    cschema = "ad_id long, click_time timestamp, arrival_time timestamp"
+    isrc, csrc = new_dir(), new_dir()
+    table, cp = new_dir() + "/t", new_dir()
+
+    def run():
+        imp = spark.readStream.schema(ischema).option("maxFilesPerTrigger", 1).parquet(isrc)
+        clk = spark.readStream.schema(cschema).option("maxFilesPerTrigger", 1).parquet(csrc)
+        ads.run_attribution(imp, clk, table, cp, how="left_outer")
+
+    write_batch_files(isrc, [ad_table(IMPS[0], hm(12, 0, 5), "impression_time")])
+    write_batch_files(csrc, [ad_table(CLKS[0], hm(12, 1, 5), "click_time")])
+    run()
+    assert {(r.impressionAdId, r.clickAdId) for r in spark.read.parquet(table).collect()} == EXPECTED["inner"]
+    write_batch_files(isrc, [ad_table(IMPS[1], hm(13, 0, 5), "impression_time")], start=1)
+    write_batch_files(csrc, [ad_table(CLKS[1], hm(13, 0, 5), "click_time")], start=1)
+    run()
+    got = [(r.impressionAdId, r.clickAdId) for r in spark.read.parquet(table).collect()]
+    assert sorted(got, key=str) == sorted(EXPECTED["left_outer"], key=str)
