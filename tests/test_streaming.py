@@ -533,3 +533,18 @@ def test_attribution_job_resumes_join_state(spark):
     run()
     got = [(r.impressionAdId, r.clickAdId) for r in spark.read.parquet(table).collect()]
     assert sorted(got, key=str) == sorted(EXPECTED["left_outer"], key=str)
+
+
+def test_live_smoke_peak_job_resumes(spark):
+    def csv_file(hour, minute, smoke):
+        arrival = f"arrival_time=2024-03-04 {hour:02d}%3A{minute:02d}%3A00"
+        ts = 1709510400 + hour * 3600 + minute * 60 - 30
+        return {f"{arrival}/part.csv": f"{ts}.0,d1,0.1,50.0,true,0.5,false,{smoke},20.0\n"}
+    src = new_dir()
+    table, cp = new_dir() + "/t", new_dir()
+    write_text_files(src, csv_file(0, 10, 0.2) | csv_file(0, 40, 0.9))
+    sensors.run_smoke_peaks(spark, src, table, cp, files_per_trigger=1)
+    write_text_files(src, csv_file(3, 30, 0.1), start=2)
+    sensors.run_smoke_peaks(spark, src, table, cp, files_per_trigger=1)
+    got = [(r.device, r.window_start, r.max_smoke, r.readings) for r in spark.read.parquet(table).collect()]
+    assert got == [("d1", datetime(2024, 3, 4, 0, 0), 0.9, 2)]
