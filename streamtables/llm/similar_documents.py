@@ -48,7 +48,7 @@ def _common_shingles(docs: DataFrame, width: int, share: float, window: int = 4_
         if held:
             yield report()
 
-    least = max(8, share * docs.count())
+    least = max(5, share * docs.count())
     found = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -63,7 +63,7 @@ def probes(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray
 
 
 def _profiles(common, width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each document: the size and two hashes of its set, its smallest shingles, and its probes."""
+    """For each document: the size and two hashes of its set, and its probes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = np.uint64(0x9E3779B97F4A7C15)
         for part in text_parts(batches, "text"):
@@ -73,25 +73,37 @@ def _profiles(common, width: int, percent: int) -> Callable[[Iterator[pa.RecordB
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "k1": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 "k2": pa.array(np.array([(s * (s | odd)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                "like": pa.array([s[:2].view(np.int64).tolist() for s in sets], pa.list_(pa.int64())),
                 "probes": pa.array(own, pa.list_(pa.int64()))})
     return run
 
 
+def _shortened(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, enough to tell the shingles of two documents apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _restored(data: bytes) -> np.ndarray:
+    octets = np.zeros((len(data) // 6, 8), np.uint8)
+    octets[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return octets.view("<u8").ravel()
+
+
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches, "text"):
             sets = shingle_sets(part["text"].to_pylist(), width)
-            yield pa.RecordBatch.from_pydict({"id": part["id"], "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"id": part["id"], "places": part["places"],
+                                              "shingles": pa.array([_shortened(s) for s in sets], pa.binary())})
     return run
 
 
-def _open_groups(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _open_groups(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Enough links to join the similar documents among a group's members and some others asked about."""
-    def run(members: pa.Table, others: pa.Table) -> pa.Table:
-        own = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
-        asked = [*own, *(np.frombuffer(s, np.uint64) for s in others["shingles"].to_pylist())]
-        ids = np.concatenate([np.asarray(members["id"]), np.asarray(others["id"])]).astype(np.int64)
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("asks")  # members first
+        asked = [_restored(s) for s in rows["shingles"].to_pylist()]
+        ids = np.asarray(rows["id"])
+        own = asked[: len(ids) - int(np.asarray(rows["asks"]).sum())]
         groups = Groups(len(ids))
         if own:
             sizes = np.array([len(s) for s in own])
@@ -113,7 +125,8 @@ def _open_groups(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                      percent: int = 80, group_size: int = 128, common_share: float = 0.002) -> DataFrame:
+                      percent: int = 80, group_size: int = 128, common_share: float = 0.00002,
+                      broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Classes of documents linked by similar sets of ``width``-word shingles.
 
     Two documents link when their sets' intersection is at least ``percent``
@@ -133,35 +146,43 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     common = spark.sparkContext.broadcast(_common_shingles(docs, width, common_share))
     profiles = checkpointed(docs.mapInArrow(
         _profiles(common, width, percent),
-        "doc_id long, n_shingles long, k1 long, k2 long, like array<long>, probes array<long>"))
-    usable = profiles.where("n_shingles > 0 and doc_id is not null")
+        "doc_id long, n_shingles long, k1 long, k2 long, probes array<long>"))
     # Documents with equal sets go by the smallest id among them.
-    classes = usable.groupBy("k1", "k2").agg(F.min("doc_id").alias("id"))
-    one = usable.join(classes, ["k1", "k2"]).where("doc_id = id").dropDuplicates(["k1", "k2"]).select("id", "like", F.explode("probes").alias("probe"))
-    shared = one.groupBy("probe").agg(F.count("*").alias("n")).where("n > 1").select("probe")
+    classes = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2")
+               .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("probes").alias("probes")))
+    one = classes.select("id", "n", F.explode("probes").alias("probe"))
+    shared = one.groupBy("probe").agg(F.count("n").alias("n_docs")).where("n_docs > 1").select("probe")
     met = checkpointed(one.join(shared, "probe"))
 
-    # Sorting by the smallest shingles puts similar documents side by side.
-    involved = met.groupBy("id").agg(F.first("like").alias("like"))
-    grouped = checkpointed(involved.repartitionByRange("like", "id").sortWithinPartitions("like", "id")
-                           .withColumn("place", F.monotonically_increasing_id())
-                           .select("id", F.floor(F.col("place") / group_size).alias("group")))
-    placed = met.select("id", "probe").join(grouped, "id")
-    asked = (placed.select("id", "probe", F.col("group").alias("own"))
-             .join(placed.select("probe", "group").distinct(), "probe")
-             .where("own < group").select("id", "group").distinct())
-    sets = checkpointed(docs.withColumnRenamed("doc_id", "id").join(grouped.select("id"), "id", "left_semi")
-                        .mapInArrow(_sets(width), "id long, shingles binary"))
-    turns = asked.groupBy("group").agg(F.ceil(F.count("*") / 4096).cast("int").alias("turns"))
-    members = (grouped.join(sets, "id").join(turns, "group", "left")
-               .withColumn("turn", F.explode(F.sequence(F.lit(0), F.coalesce("turns", F.lit(1)) - 1))))
-    asked = (asked.join(turns, "group").join(sets, "id")
-             .select("group", F.pmod(F.xxhash64("id"), F.col("turns")).cast("int"), "id", "shingles"))
-    links = (members.select("group", "turn", "id", "shingles").groupBy("group", "turn")
-             .cogroup(asked.toDF("at", "turn", "id", "shingles").groupBy("at", "turn"))
-             .applyInArrow(_open_groups(percent), "a long, b long"))
+    # Sorting by the smallest shared probe puts similar documents side by side.
+    order = ["like", "id"]
+    grouped = (met.groupBy("id").agg(F.min("probe").alias("like")).repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("place", F.monotonically_increasing_id())
+               .select("id", F.floor(F.col("place") / group_size).alias("group")))
+    placed = checkpointed(met.join(grouped, "id"))
+    holders = placed.groupBy("probe", "group").agg(F.count("*").alias("holders"), F.min("n").alias("low"), F.max("n").alias("high"))
+    # Sets whose sizes differ too much cannot be similar.
+    meetings = checkpointed(
+        placed.withColumnRenamed("group", "own").join(holders, "probe")
+        .where((F.col("own") < F.col("group")) | ((F.col("own") == F.col("group")) & (F.col("holders") > 1)))
+        .where((F.col("n") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("n") * percent))
+        .select("id", "own", "probe", "group"))
+    asking = meetings.where("own < group").select("id", "group").distinct()
+    members = placed.join(meetings.select("probe", "group").distinct(), ["probe", "group"], "left_semi").select("id", "group").distinct()
+    turns = asking.groupBy("group").agg(F.ceil(F.count("*") / 4096).cast("int").alias("turns"))
+    every = F.transform(F.sequence(F.lit(0), F.coalesce("turns", F.lit(1)) - 1), lambda k: F.struct("group", k.alias("turn"), F.lit(False).alias("asks")))
+    one_of = F.array(F.struct("group", F.pmod(F.xxhash64("id"), F.col("turns")).cast("int").alias("turn"), F.lit(True).alias("asks")))
+    places = checkpointed(members.join(turns, "group", "left").select("id", every.alias("places"))
+                          .union(asking.join(turns, "group").select("id", one_of))
+                          .groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places")))
+    # A few short rows are sent to all texts; many go the other way.
+    size = places.agg(F.sum(16 + 24 * F.size("places"))).first()[0] or 0
+    wanted = docs.withColumnRenamed("doc_id", "id").join(F.broadcast(places) if size <= broadcast_bytes else places, "id")
+    links = (wanted.mapInArrow(_sets(width), f"id long, places {places.schema['places'].dataType.simpleString()}, shingles binary")
+             .select("id", "shingles", F.explode("places").alias("place")).select("id", "shingles", "place.*")
+             .groupBy("group", "turn").applyInArrow(_open_groups(percent), "a long, b long"))
     components = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     return (profiles.select("doc_id", "n_shingles", "k1", "k2")
-            .join(classes.join(components, "id", "left"), ["k1", "k2"], "left")
+            .join(classes.select("k1", "k2", "id").join(components, "id", "left"), ["k1", "k2"], "left")
             .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
                     F.coalesce("component", "id")).otherwise(F.col("doc_id")).alias("component_id")))
