@@ -124,7 +124,7 @@ def graph_of(texts: list[str], rules: list[list[Span]]) -> Graph:
             features.append(_features(token))
             previous = end
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
-    return Graph(np.array(docs, np.int64), pairs(spans), np.array(features, float).reshape(len(spans), -1),
+    return Graph(np.array(docs, np.int64), pairs(spans), np.array(features, float).reshape(-1, len(_features(""))),
                  np.array(labels, np.int64), pairs(near), pairs(same))
 
 
@@ -143,8 +143,12 @@ def fit_field(texts: list[str]) -> FieldModel:
     graph = graph_of(texts, [rule_spans(t) for t in texts])
     weights = np.zeros((len(_features("")), n))
     weights[0, 0] = 2.0
-    if len(graph.labels):
-        x, y = graph.features, np.eye(n)[graph.labels]
+    # A token that repeats part of a find without being found itself is one that the rules missed: it teaches nothing.
+    known = np.ones(len(graph.labels), bool)
+    ends = np.concatenate([graph.same, graph.same[:, ::-1]])
+    known[ends[(graph.labels[ends[:, 0]] == 0) & (graph.labels[ends[:, 1]] > 0), 0]] = False
+    if known.any():
+        x, y = graph.features[known], np.eye(n)[graph.labels[known]]
         for _ in range(300):
             p = np.exp(x @ weights - np.logaddexp.reduce(x @ weights, axis=1, keepdims=True))
             weights -= 0.5 * (x.T @ (p - y) / len(x) + 1e-3 * weights)
@@ -152,6 +156,7 @@ def fit_field(texts: list[str]) -> FieldModel:
     def potentials(pairs: np.ndarray, alike: float) -> np.ndarray:
         """How much more often two labels meet than by chance, smoothed towards agreement."""
         counts = 0.5 + alike * np.eye(n)
+        pairs = pairs[known[pairs].all(axis=1)]
         np.add.at(counts, (graph.labels[pairs[:, 0]], graph.labels[pairs[:, 1]]), 1)
         counts = counts + counts.T
         share = counts.sum(axis=0) / counts.sum()

@@ -61,7 +61,7 @@ def _lower_tail(z: Column) -> Column:
 
 def ordinary_chance(token: Column, alphabet: str, equal: float) -> Column:
     """The chance that an ordinary string of this length looks as random as ``token``; 1 if it fails a test of randomness."""
-    n, k = F.length(token), len(alphabet)
+    n, k = F.length(token).cast("double"), len(alphabet)
     counts = F.transform(F.array(*map(F.lit, alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
     squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c)
     uniform = squares * k / n - n
@@ -78,7 +78,7 @@ def ordinary_chance(token: Column, alphabet: str, equal: float) -> Column:
 
     symbols = F.transform(F.filter(F.split(token, ""), lambda c: c != ""),
                           lambda c: F.instr(F.lit(alphabet), c).cast("double") - (k + 1) / 2)
-    products = F.zip_with(F.slice(symbols, F.lit(1), n - 1), F.slice(symbols, F.lit(2), n - 1), lambda a, b: a * b)
+    products = F.zip_with(F.slice(symbols, F.lit(1), F.size(symbols) - 1), F.slice(symbols, F.lit(2), F.size(symbols) - 1), lambda a, b: a * b)
     total = lambda x: F.aggregate(x, F.lit(0.0), lambda s, v: s + v)
     serial = total(products) / F.greatest(F.lit(1e-9), total(F.transform(symbols, lambda v: v * v))) * F.sqrt(n)
     return F.when((F.abs(runs) > 3.3) | (F.abs(serial) > 3.3), 1.0).otherwise(chance)

@@ -8,6 +8,7 @@ worker therefore remembers the ids of the words it has seen.
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ class _Numbers(dict):
 class WordMemory:
     """Encodes texts through ``encode``, remembering up to about ``most`` words."""
 
-    def __init__(self, encode: Encoder, most: int = 600_000) -> None:
+    def __init__(self, encode: Encoder, most: int = 250_000) -> None:
         self._encode, self._most = encode, most
         self._forget()
 
@@ -88,6 +89,7 @@ def library_memory(tokenizer_json: str) -> WordMemory:
     """Words encoded by the tokenizers library, kept for all tasks of a worker."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
