@@ -28,15 +28,17 @@ def parse_int32(col: Column | str) -> Column:
 
 def parse_decimal(col: Column | str, *, trim: bool = False, allow_nan: bool = False) -> Column:
     """A finite decimal number (``3``, ``-0.5``, ``1e3``), else null.
+    Numbers too large for a double, such as ``1e999``, are not finite.
 
     ``trim`` allows white space around the number; ``allow_nan`` also
     accepts the text ``NaN``.
     """
-    c = F.trim(_c(col)) if trim else _c(col)
+    c = F.regexp_replace(_c(col), r"^\s+|\s+\z", "") if trim else _c(col)
     ok = c.rlike(DECIMAL_PATTERN)
     if allow_nan:
         ok = ok | (c == "NaN")
-    return F.when(ok, c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(ok & (F.isnan(number) | (F.abs(number) < float("inf"))), number)
 
 
 def parse_utc_seconds(col: Column | str) -> Column:

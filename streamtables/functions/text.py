@@ -26,7 +26,7 @@ def split_all(col: Column | str, sep: str = " ") -> Column:
 def split_trimmed(col: Column | str, sep: str = " ") -> Column:
     """Tokens with the empty ones at the end of the line removed."""
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.regexp_replace(c, "(" + _quoted(sep) + ")+$", "")
+    trimmed = F.regexp_replace(c, "(" + _quoted(sep) + ")+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, _quoted(sep), -1)))

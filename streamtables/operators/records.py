@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from streamtables.functions.text import split_all, split_trimmed
 
+INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\z"
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -86,14 +87,32 @@ def decode_json(df: DataFrame, schema: StructType, col: str = "value",
     """Decode a UTF-8 JSON message column into the schema's columns.
 
     A field that is missing, JSON null or not of its declared type becomes
-    null; an empty or truncated message gives nulls in every field. Unknown
-    fields are ignored and field order does not matter. ``keep`` carries
-    envelope columns (such as the record time) beside the decoded ones.
+    null: numbers are no text, quoted numbers no numbers, and an instant is
+    text in ISO 8601 form with its offset. A message that is not exactly one
+    complete object gives nulls in every field. Unknown fields are ignored
+    and field order does not matter. ``keep`` carries envelope columns (such
+    as the record time) beside the decoded ones.
     """
-    text = F.col(col).cast("string")
-    decoded = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    return df.select(*[F.col(c) for c in keep], decoded.alias("__msg")).select(
-        *keep, "__msg.*")
+    # Inside brackets, whatever follows the object shows as a second element or breaks the message.
+    message = F.try_parse_json(F.concat(F.lit("["), F.col(col).cast("string"), F.lit("]")))
+    kept = df.select(*[F.col(c) for c in keep], message.alias("__msg"))
+    alone = (F.coalesce(F.schema_of_variant(F.try_variant_get("__msg", "$[0]", "variant")), F.lit("")).startswith("OBJECT")
+             & F.try_variant_get("__msg", "$[1]", "variant").isNull())
+    return kept.select(*keep, *[F.when(alone, _json_field(F.col("__msg"), f)).alias(f.name) for f in schema])
+
+
+def _json_field(message: Column, declared: StructField) -> Column:
+    """The field of the first object in ``message`` if it has the declared type, else null."""
+    path, kind = f"$[0]['{declared.name}']", declared.dataType
+    found = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
+    if isinstance(kind, TimestampType):
+        text = F.try_variant_get(message, path, "string")
+        return F.when((found == "STRING") & text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
+    if isinstance(kind, StringType):
+        return F.when(found == "STRING", F.try_variant_get(message, path, "string"))
+    whole = isinstance(kind, IntegralType)
+    right = found == "BIGINT" if whole else found != "STRING"
+    return F.when(right, F.try_variant_get(message, path, kind.simpleString()))
 
 
 def encode_json(df: DataFrame, cols: Sequence[str] | None = None, out: str = "value") -> DataFrame:

@@ -33,7 +33,8 @@ def decode_addresses(lines: DataFrame, on_error: str = "null") -> DataFrame:
     """``arrival_time, value, ip, timestamp`` per line; ``timestamp`` is null
     when the second field is absent or not a finite number (``on_error`` as
     in ``decode_delimited``)."""
-    return decode_delimited(lines, FIELDS, "value", ",", on_error=on_error, keep=["arrival_time", "value"])
+    return decode_delimited(lines, FIELDS, "value", ",", on_error=on_error,
+                            keep=["arrival_time", "value"], drop_trailing_empty=False)
 
 
 def decode_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:

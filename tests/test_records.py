@@ -5,8 +5,12 @@ import math
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from streamtables.functions.parse import parse_decimal
+from streamtables.functions.text import split_trimmed
 from streamtables.operators.records import decode_json, encode_json, sample_rows, tokenize
+from streamtables.plans.addresses import decode_addresses
 from streamtables.plans.metrics import METRIC_SCHEMA
 from streamtables.plans.ratings import decode_ratings, strict
 from streamtables.plans.sensors import encode_readings
@@ -80,7 +84,7 @@ def test_rating_reasons_in_order(spark):
     assert got == [
         ("1#10#4.0", None, 4.0), ("1#10", "too_few_fields", None), ("x#10#4.0", "bad_user", None),
         ("1#y#4.0", "bad_movie", None), ("1#10#NaN", "bad_rating", None), ("1#10#3,5", "bad_rating", None),
-        ("1#10#4.0#extra", None, 4.0), ("1#10#7.5", None, 7.5), ("1#10#", "too_few_fields", None),
+        ("1#10#4.0#extra", None, 4.0), ("1#10#7.5", None, 7.5), ("1#10#", "bad_rating", None),
         ("", "too_few_fields", None), ("2147483648#1#1.0", "bad_user", None),
     ]
 
@@ -122,3 +126,29 @@ def test_summary_view_is_cached_and_replaced(spark, small_dir):
     assert first.agg(F.sum("readings")).first()[0] == total
     sensors.sensor_summary(spark, small_dir)
     assert spark.catalog.isCached(sensors.SUMMARY_VIEW)
+
+
+def test_damaged_json_messages(spark):
+    # Made-up messages: one good, the others damaged or with fields of another type.
+    time = '"event_time":"2024-03-04T10:01:02.5Z"'
+    cases = {
+        "{%s,\"name\":\" A \",\"count\":3}" % time: (True, " A ", 3), '{"name":5,"count":"3"}': (False, None, None),
+        '{"name":true,"count":2.5}': (False, None, None), '{"event_time":1709510400,"name":"b"}': (False, "b", None),
+        '{"event_time":"2024","count":4}': (False, None, 4), '{"name":"c"} trailing': (False, None, None),
+        '{"name":"c"}{"name":"d"}': (False, None, None), '{"name":"c"},{"name":"d"}': (False, None, None),
+        '{"name":"c"': (False, None, None), "": (False, None, None), '["x"]': (False, None, None),
+        '{"count":2147483648,"name":null}': (False, None, None),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = {r.value: (r.event_time is not None, r.name, r["count"]) for r in decode_json(
+        df, StructType.fromDDL("event_time timestamp, name string, count int"), keep=["value"]).collect()}
+    assert got == cases
+
+
+def test_damaged_lines(spark):
+    # Made-up lines at the edges of the formats.
+    one = spark.createDataFrame([("a  \r", "1e999", "\t5 ")], "line string, big string, spaced string")
+    row = one.select(split_trimmed("line"), parse_decimal("big"), parse_decimal("spaced", trim=True)).first()
+    assert tuple(row) == (["a", "", "\r"], None, 5.0)
+    hits = spark.createDataFrame([(datetime(2024, 1, 1), v) for v in (",", "ip,\t5")], "arrival_time timestamp, value string")
+    assert [(r.ip, r.timestamp) for r in decode_addresses(hits).collect()] == [("", None), ("ip", 5.0)]

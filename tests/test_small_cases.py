@@ -12,18 +12,16 @@ def at(seconds):
 
 
 def test_sliding_word_counts(spark):
-    # Three arrivals: "cat dog" and "dog dog" at 1 s, "owl cat" at 11 s, "dog owl" at 21 s.
-    lines = spark.createDataFrame([(at(1), "cat dog"), (at(1), "dog dog"), (at(11), "owl cat"),
-                                   (at(21), "dog owl")], "arrival_time timestamp, value string")
+    # Windows are 30 s long and start every 10 s, so the line of 2 s is in three of them.
+    lines = spark.createDataFrame([(at(2), "plum fig"), (at(13), "fig fig"), (at(27), "quince")],
+                                  "arrival_time timestamp, value string")
     got = {}
     for r in words.sliding_word_counts(lines).collect():
         got.setdefault(int((r.window_end - D).total_seconds()), {})[r.word] = r["count"]
-    assert got == {10: {"cat": 1, "dog": 3}, 20: {"cat": 2, "dog": 3, "owl": 1},
-                   30: {"cat": 2, "dog": 4, "owl": 2}, 40: {"cat": 1, "dog": 1, "owl": 2},
-                   50: {"dog": 1, "owl": 1}}
+    assert got == {10: {"plum": 1, "fig": 1}, 20: {"plum": 1, "fig": 3}, 30: {"plum": 1, "fig": 3, "quince": 1},
+                   40: {"fig": 2, "quince": 1}, 50: {"quince": 1}}
     per_batch = {(r.batch_start, r.word): r["count"] for r in words.batch_word_counts(lines).collect()}
-    assert per_batch == {(at(0), "cat"): 1, (at(0), "dog"): 3, (at(10), "owl"): 1, (at(10), "cat"): 1,
-                         (at(20), "dog"): 1, (at(20), "owl"): 1}
+    assert per_batch == {(at(0), "plum"): 1, (at(0), "fig"): 1, (at(10), "fig"): 2, (at(25), "quince"): 1}
 
 
 def test_repeated_address_records(spark):

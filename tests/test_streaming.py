@@ -157,13 +157,13 @@ def test_attribution_stream_emits_outer_rows_after_the_watermark(spark):
 
 
 def test_department_join_kinds(spark):
-    # A small dimension: ids 1-6 and 8-11, no department 7.
-    dim = spark.createDataFrame([(str(i), f"dept{i}") for i in list(range(1, 7)) + list(range(8, 12))],
+    # Id 3 has two names, and nobody works for 40 and 41.
+    dim = spark.createDataFrame([("2", "Kiln"), ("3", "Loom"), ("3", "Weaving"), ("40", "Mint"), ("41", None)],
                                 "id string, name string")
-    ids = spark.createDataFrame([(v, D + timedelta(seconds=v)) for v in range(20)], "value long, emitted_at timestamp")
+    ids = spark.createDataFrame([(v, D + timedelta(seconds=v)) for v in (1, 2, 3, 4)], "value long, emitted_at timestamp")
     counts = {how: departments.lookup(ids, dim, how).count()
               for how in ("inner", "left_semi", "left_outer", "right_outer", "full_outer")}
-    assert counts == {"inner": 16, "left_semi": 16, "left_outer": 18, "right_outer": 18, "full_outer": 20}
+    assert counts == {"inner": 3, "left_semi": 2, "left_outer": 5, "right_outer": 5, "full_outer": 7}
 
 
 def test_department_csv_keeps_text(spark):
@@ -235,7 +235,7 @@ def text_table(lines, start_id):
 
 def test_word_count_resumes_without_double_counting(spark):
     src = new_dir()
-    first, second = ["cat dog", "dog dog"], ["owl cat", "a  b "]
+    first, second = ["plum fig fig", "fig"], ["quince plum", "x  y "]
     write_batch_files(src, [text_table(first, 0)])
     schema = "line_id long, arrival_time timestamp, value string"
     records, table, cp = new_dir() + "/r", new_dir() + "/t", new_dir()
@@ -248,7 +248,7 @@ def test_word_count_resumes_without_double_counting(spark):
     write_batch_files(src, [text_table(second, 10)], start=1)
     run()
     got = {r.word: (r["count"], r.value) for r in latest_rows(spark, table, ["word"]).collect()}
-    assert {w: c for w, (c, _) in got.items()} == {"cat": 2, "dog": 3, "owl": 1, "a": 1, "": 2, "b": 1}
+    assert {w: c for w, (c, _) in got.items()} == {"plum": 2, "fig": 3, "quince": 1, "x": 1, "": 2, "y": 1}
     import json
     assert all(json.loads(v) == {"word": w, "count": c} for w, (c, v) in got.items())
     sent = spark.read.json(records)
