@@ -31,21 +31,16 @@ class _Numbers(dict):
 
 
 class WordMemory:
-    """Encodes texts through ``encode``, remembering up to about ``most`` words."""
+    """Encodes texts through ``encode``, remembering about the first ``most`` words, frequent ones among them."""
 
     def __init__(self, encode: Encoder, most: int = 250_000) -> None:
         self._encode, self._most = encode, most
-        self._forget()
-
-    def _forget(self) -> None:
         self._numbers = _Numbers()
         self._ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the number of ids of each text; null counts as empty."""
-        if len(self._numbers) > self._most:
-            self._forget()
         number, known = self._numbers.__getitem__, len(self._numbers)
         texts = [t or "" for t in texts]
         rows = []
@@ -59,6 +54,7 @@ class WordMemory:
         ids, lengths = self._encode([" " + w if isinstance(w, str) else w[0] for w, p in zip(fresh, plain) if p])
         counts = np.full(len(fresh), -1, np.int64)
         counts[np.array(plain, bool)] = lengths
+        remembered = self._ids, self._lengths
         self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, counts])
 
         words = np.fromiter(itertools.chain.from_iterable(rows), np.int64)
@@ -68,6 +64,10 @@ class WordMemory:
         stored = np.maximum(self._lengths, 0)
         starts = np.cumsum(stored) - stored
         flat = take_runs(self._ids, starts[words], np.maximum(lengths, 0))
+        if known >= self._most:
+            self._ids, self._lengths = remembered
+            for word in fresh:
+                del self._numbers[word]
         before = np.r_[0, np.cumsum(np.maximum(lengths, 0))][np.r_[0, ends]] if len(rows) else np.zeros(1, np.int64)
         if not len(whole):
             return flat, np.diff(before)
