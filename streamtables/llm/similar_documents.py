@@ -6,10 +6,11 @@ groups. A document can only be similar to a member if the group's union holds
 most of the document's own shingles. So documents are compared with unions
 first, and only groups that reach the bound are opened.
 
-Which groups to try at all follows from the same bound: of two similar sets,
-both hold one of the other's first few shingles in any fixed order. The order
-puts shingles that many documents share last, so that common passages bring
-no documents together.
+Which groups to try at all follows from the same bound: the first shingles of
+two similar sets, in any fixed order, have a certain number in common. The
+order puts shingles that many documents share last. A passage that two
+otherwise different documents share is too short to reach the number, so it
+does not bring them together.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from streamtables.llm.common import checkpointed, take_runs, text_parts
 from streamtables.llm.components import Groups, connected_components
 from streamtables.llm.shingles import shingle_sets
 
+# Hundredths of a set by which its probes outnumber those that make sure of one in common.
+_MARGIN = 3
+
 
 def _common_shingles(docs: DataFrame, width: int, share: float, window: int = 4_000_000) -> np.ndarray:
     """Shingles that at least about ``share`` of all documents hold, sorted.
@@ -53,10 +57,20 @@ def _common_shingles(docs: DataFrame, width: int, share: float, window: int = 4_
     return np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def least_shared(n: int) -> int:
+    """How many probes two similar sets have in common at least, where the smaller one has ``n`` shingles."""
+    return 1 + _MARGIN * n // 100
+
+
 def probes(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, of which any set with this similarity must hold one among its own first."""
+    """The first shingles of a set, some of which any set with this similarity must hold among its own first.
+
+    Similar sets share ``percent`` hundredths of the larger one. All but
+    :func:`least_shared` of these can lie after the probes of the set whose
+    probes end first.
+    """
     n = len(shingles)
-    first = n - -(-percent * n // 100) + 1 if n else 0
+    first = n - -(-percent * n // 100) + least_shared(n) if n else 0
     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
     often = common[at] == shingles if len(common) else np.zeros(n, bool)
     return np.concatenate([shingles[~often], shingles[often]])[:first]
@@ -161,14 +175,18 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                .select("id", F.floor(F.col("place") / group_size).alias("group")))
     placed = checkpointed(met.join(grouped, "id"))
     holders = placed.groupBy("probe", "group").agg(F.count("*").alias("holders"), F.min("n").alias("low"), F.max("n").alias("high"))
-    # Sets whose sizes differ too much cannot be similar.
+    # Sets whose sizes differ too much cannot be similar, nor can those with too few probes in common.
+    enough = F.expr(f"1 + {_MARGIN} * ((any_value(n) * {percent} + 99) div 100) div 100")
     meetings = checkpointed(
         placed.withColumnRenamed("group", "own").join(holders, "probe")
         .where((F.col("own") < F.col("group")) | ((F.col("own") == F.col("group")) & (F.col("holders") > 1)))
         .where((F.col("n") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("n") * percent))
-        .select("id", "own", "probe", "group"))
-    asking = meetings.where("own < group").select("id", "group").distinct()
-    members = placed.join(meetings.select("probe", "group").distinct(), ["probe", "group"], "left_semi").select("id", "group").distinct()
+        .groupBy("id", "own", "group").agg(F.collect_list("probe").alias("probes"), enough.alias("enough"))
+        .where(F.size("probes") >= F.col("enough")))
+    asking = meetings.where("own < group").select("id", "group")
+    members = (placed.join(meetings.select("group", F.explode("probes").alias("probe")).distinct(), ["probe", "group"], "left_semi")
+               .groupBy("id", "group").agg(F.count("*").alias("probes"), enough.alias("enough"))
+               .where("probes >= enough").select("id", "group"))
     turns = asking.groupBy("group").agg(F.ceil(F.count("*") / 4096).cast("int").alias("turns"))
     every = F.transform(F.sequence(F.lit(0), F.coalesce("turns", F.lit(1)) - 1), lambda k: F.struct("group", k.alias("turn"), F.lit(False).alias("asks")))
     one_of = F.array(F.struct("group", F.pmod(F.xxhash64("id"), F.col("turns")).cast("int").alias("turn"), F.lit(True).alias("asks")))
