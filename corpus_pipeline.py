@@ -12,19 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from streamtables.llm import language, packing, quality, secret_scan, similar_documents
+from streamtables.llm import language_fit, packing, quality, secret_scan, similar_documents
 from streamtables.session import run_folder
 from streamtables.sources import read_table
 
-LEAST_LANGUAGE_SCORE = 0.35
+LEAST_LANGUAGE_FIT = 0.5
 LEAST_QUALITY_SCORE = 0.5
 END_ID = 2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; those without letters, and those that fit no language, go."""
-    found = language.language_of(F.col("text"), language.train_languages(docs))
-    return docs.where(F.when(found["lang"] != language.UNKNOWN, found["score"]).otherwise(0.0) >= LEAST_LANGUAGE_SCORE)
+    return docs.where(language_fit.language_fit(F.col("text"), language_fit.train_profiles(docs)) >= LEAST_LANGUAGE_FIT)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -100,9 +100,9 @@ def fit_languages(texts: list[str], languages: list[str], rounds: int = 12, seed
     return LanguageModel(names, p)
 
 
-def train_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                    per_language: int = 500, chars: int = 512) -> LanguageModel:
-    """Fit on a bounded sample: about ``per_language`` documents of each language, ``chars`` characters of each.
+def labelled_sample(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+                    per_language: int = 500, chars: int = 512) -> tuple[list[str], list[str]]:
+    """Texts and languages of about ``per_language`` documents of each language, ``chars`` characters of each.
 
     The characters are a stretch from anywhere in the text. Rows without a
     language, without an id or without letters are left out.
@@ -111,14 +111,20 @@ def train_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .where("lang is not null and id is not null"))
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return LanguageModel([], {})
+        return [], []
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])[F.col("lang")]
     place = 1 + F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.lit(1), F.length("text") - chars + 1)).cast("int")
     sample = (rows.where(hashed_share("id", share))
               .select("id", "lang", F.substring(F.col("text"), place, F.lit(chars)).alias("text"))
               .where(r"text rlike '\\p{L}'").orderBy(F.xxhash64("id"), "text", "lang")
               .limit(2 * per_language * len(counts)).collect())
-    return fit_languages([r["text"] for r in sample], [r["lang"] for r in sample])
+    return [r["text"] for r in sample], [r["lang"] for r in sample]
+
+
+def train_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+                    per_language: int = 500, chars: int = 512) -> LanguageModel:
+    """Fit on the :func:`labelled_sample` of the documents."""
+    return fit_languages(*labelled_sample(docs, doc_id, text, lang, per_language, chars))
 
 
 def _predict(texts: pd.Series, model: LanguageModel, batch_windows: int = 512) -> pd.DataFrame:

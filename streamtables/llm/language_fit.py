@@ -1,0 +1,99 @@
+"""How well texts fit languages, judged alike for one word and for a book.
+
+A profile holds how frequent each three letters in a row are in a language.
+Texts are judged in pieces of up to ``PIECE`` such triples: a piece fits if its
+mean log-frequency in its best language reaches a limit, which is lower for
+short pieces, as these vary more. The limits come from labelled texts that the
+profiles have not seen, cut to every length.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
+
+from streamtables.llm.language import labelled_sample
+
+PIECE = 256
+MISSED = 0.001  # share of labelled pieces of each length that may fall below the limit
+_BUCKETS = 1 << 16
+_PART = 1 << 20  # characters of a text at work at a time
+_CODE = re.compile(rb"(?<![!-~])(?=[!-~]{16})[!-/:-~]*+[0-9][!-~]*+")  # keys and addresses, which are in no language
+_LETTERS = np.zeros(256, np.int64)  # of small letters' bytes; all else separates words
+_LETTERS[97:123] = np.arange(1, 27)
+_LETTERS[128:] = np.arange(27, 155)
+
+
+@dataclass
+class LanguageProfiles:
+    """Log-frequencies by triple and language, and the limit for pieces of 1, 2, 4, ... triples."""
+
+    frequencies: np.ndarray
+    limits: np.ndarray
+
+    def scores(self, triples: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (np.add.reduceat(self.frequencies[triples], starts, axis=0) / sizes[:, None]).max(axis=1)
+
+    def fit(self, text: str | None) -> float:
+        if text is None or not self.frequencies.shape[1] or not any(map(str.isalpha, text)):
+            return 0.0
+        fitting, total = 0, 0
+        for at in range(0, len(text), _PART):
+            triples = _triples(text[at: at + _PART])
+            if len(triples):
+                starts = np.arange(0, len(triples), PIECE)
+                sizes = np.diff(starts, append=len(triples))
+                fits = self.scores(triples, starts, sizes) >= self.limits[np.log2(sizes).astype(int)]
+                fitting, total = fitting + int(sizes[fits].sum()), total + len(triples)
+        return fitting / max(1, total)
+
+
+def _triples(text: str) -> np.ndarray:
+    """Buckets of all three letters in a row, whatever their case; ends of words count as a letter."""
+    data = _CODE.sub(b" ", text.lower().encode("utf-8", "surrogatepass"))
+    letters = _LETTERS[np.frombuffer(b" " + data + b" ", np.uint8)]
+    letters = letters[np.append(True, (letters[1:] != 0) | (letters[:-1] != 0))]
+    return ((letters[:-2] * 155 + letters[1:-1]) * 155 + letters[2:]) * 2654435761 % (1 << 32) >> 16
+
+
+def fit_profiles(texts: list[str], languages: list[str], seed: int = 7) -> LanguageProfiles:
+    """Every other text of each language makes the profile, the rest set the limits."""
+    names, random = sorted(set(languages)), np.random.default_rng(seed)
+    counts, unseen, turn = np.zeros((_BUCKETS, len(names))), [], dict.fromkeys(names, 0)
+    for text, name in zip(texts, languages):
+        triples = _triples(text)
+        if turn[name] % 2:
+            unseen.append(triples)
+        else:
+            np.add.at(counts[:, names.index(name)], triples, 1)
+        turn[name] += 1
+    frequencies = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * _BUCKETS)).astype(np.float32)
+    profiles = LanguageProfiles(frequencies, np.full(PIECE.bit_length(), -np.inf))
+    for k in range(PIECE.bit_length() if names else 0):
+        size = 1 << k
+        pieces = [t[at: at + size] for t in unseen if len(t) >= size for at in random.integers(0, len(t) - size + 1, 4)]
+        if pieces:
+            found = profiles.scores(np.concatenate(pieces), np.arange(len(pieces)) * size, np.full(len(pieces), size))
+            profiles.limits[k] = np.quantile(found, MISSED, method="lower")
+        elif k:
+            profiles.limits[k] = profiles.limits[k - 1]
+    return profiles
+
+
+def train_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageProfiles:
+    """Profiles of all languages that ``lang`` names, from a bounded sample of the labelled documents."""
+    return fit_profiles(*labelled_sample(docs, doc_id, text, lang))
+
+
+def language_fit(text: Column, profiles: LanguageProfiles) -> Column:
+    """The share of each whole text, from 0 to 1, that fits one of the languages; 0 for texts that are null or have no letter."""
+    @F.pandas_udf("double")
+    def fit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([profiles.fit(t) for t in texts], dtype="float64")
+    return fit(text)
