@@ -5,9 +5,11 @@ hexadecimal strings. Other keys give themselves away by looking random, which
 names, paths and words never quite do. For each long token an encoding is
 inferred, and three tests are made of its symbols: whether all are equally
 frequent (chi-squared), whether high and low ones alternate as by chance
-(runs), and whether neighbours are unrelated (serial correlation). Tokens are
-reported under control of the share of false reports in each document, in
-which longer tokens, that can be judged better, get more of the allowance.
+(runs), and whether neighbours are unrelated (serial correlation). What passes
+is compared with ordinary tokens of its encoding: their neighbouring letters
+are mostly common pairs. Tokens are reported under control of the share of
+false reports in each document, in which longer tokens, that can be judged
+better, get more of the allowance.
 """
 
 from __future__ import annotations
@@ -23,17 +25,64 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
-# Encodings in the order in which they are tried: pattern, alphabet, and the
-# chance that two symbols of an ordinary name or number written in it are equal.
+# Encodings in the order in which they are tried: pattern, alphabet, and what
+# ordinary tokens written in it are like. Of words, mean and spread of the
+# frequency of pairs; of numbers, which have no common pairs, the share among
+# all ordinary tokens of those that pass the tests. Like PAIRS they were fitted
+# to 138,000 names, paths and words of 20 or more characters from software and
+# its manuals; the spreads leave room for long words of other languages.
 ENCODINGS = (
-    ("^[0-9]+$", "0123456789", 0.15),
-    ("^[0-9a-f]+$", "0123456789abcdef", 0.10),
-    ("^[0-9A-F]+$", "0123456789ABCDEF", 0.10),
-    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.065),
-    ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    ("^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.06),
-    ("^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0.055),
-    ("", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 0.055),
+    ("^[0-9]+$", "0123456789", 1e-3),
+    ("^[0-9a-f]+$", "0123456789abcdef", 2e-5),
+    ("^[0-9A-F]+$", "0123456789ABCDEF", 2e-5),
+    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", (6.9, 0.5)),
+    ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (6.4, 0.5)),
+    ("^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", (6.9, 0.5)),
+    ("^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", (6.9, 0.5)),
+    ("", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", (7.2, 0.5)),
+)
+
+# How frequent each symbol (column) is after each other one (row), from 0 to 9
+# on a logarithmic scale; 6 is as frequent as by chance.
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789-"
+PAIRS = (
+    "4677457060487807088955345134443433336"
+    "8576753076383375166482046155555555557"
+    "7454742750775294165752034033333333337"
+    "7545942170154263055553202034433343338"
+    "6477555238166735488725364022332232229"
+    "8566773080073483076670305055555555657"
+    "6353935670075766277553202000100020009"
+    "9134942170245384076852405101200020019"
+    "6677656020367986157935050500100000005"
+    "5030700040300040009140100000000000003"
+    "8564954580165644046553502000000000009"
+    "7435833280292274036676105000100000509"
+    "8535831090169367025351100000000000019"
+    "7177767160453494037865112003030010008"
+    "4569244040369856085564521000000000006"
+    "8354854570474476085793207003200010008"
+    "2143420020384526045290200000103000008"
+    "8365945180556584277755316001000000008"
+    "6262843670664466367962315202110001009"
+    "7254942780354274076652336212010020009"
+    "5667755060097837078803050000010000005"
+    "9353932180428254225410040003445040308"
+    "8345732690144784386420200001200000009"
+    "6274763270648327256933073015522740519"
+    "6565645250166759258844512301102000009"
+    "8223900160035284034210005400371000008"
+    "6666662000000000000000030097877777787"
+    "6666661010000000000100000078887777778"
+    "6666662030011033002201120088777777778"
+    "6666660000010000000000000077877777779"
+    "6666661022040300001100110078888877778"
+    "6666660000000000000000010097777787775"
+    "6666662010010011001104000077779777777"
+    "7776770000000000000000000077778778875"
+    "6776760000000101003000020097777787776"
+    "7677761000000000002004000087777777788"
+    "7687666572466968267765541135435433336"
 )
 
 
@@ -59,15 +108,23 @@ def _lower_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), -(1.5976 * z + 0.07056 * z * z * z))))
 
 
-def ordinary_chance(token: Column, alphabet: str, equal: float) -> Column:
-    """The chance that an ordinary string of this length looks as random as ``token``; 1 if it fails a test of randomness."""
+def pair_frequency(token: Column) -> Column:
+    """The mean of :data:`PAIRS` over a token's neighbouring symbols, whatever their case."""
+    table = F.split(F.lit(",".join("".join(PAIRS))), ",").cast("array<int>")
+    places = F.transform(F.filter(F.split(F.translate(F.lower(token), "+/_", "---"), ""), lambda c: c != ""),
+                         lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
+    return let(places, lambda p: F.aggregate(
+        F.zip_with(F.slice(p, F.lit(1), F.size(p) - 1), F.slice(p, F.lit(2), F.size(p) - 1),
+                   lambda a, b: F.element_at(table, a * len(SYMBOLS) + b + 1)),
+        F.lit(0), lambda s, v: s + v) / (F.size(p) - 1))
+
+
+def looks_random(token: Column, alphabet: str) -> Column:
+    """Whether a token passes the three tests, each of which one random token in about a thousand fails."""
     n, k = F.length(token).cast("double"), len(alphabet)
     counts = F.transform(F.array(*map(F.lit, alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
     squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c)
-    uniform = squares * k / n - n
-    # Of ordinary strings the statistic is larger, by an amount that grows with the length.
-    excess = n * (k * equal - 1)
-    chance = _lower_tail((uniform - (k - 1) - excess) / F.sqrt(2 * (k - 1) + 4 * excess))
+    uneven = (squares * k / n - n - (k - 1)) / (2 * (k - 1)) ** 0.5
 
     low = k // 2
     halves = F.translate(token, alphabet, "0" * low + "1" * (k - low))
@@ -81,7 +138,17 @@ def ordinary_chance(token: Column, alphabet: str, equal: float) -> Column:
     products = F.zip_with(F.slice(symbols, F.lit(1), F.size(symbols) - 1), F.slice(symbols, F.lit(2), F.size(symbols) - 1), lambda a, b: a * b)
     total = lambda x: F.aggregate(x, F.lit(0.0), lambda s, v: s + v)
     serial = total(products) / F.greatest(F.lit(1e-9), total(F.transform(symbols, lambda v: v * v))) * F.sqrt(n)
-    return F.when((F.abs(runs) > 3.3) | (F.abs(serial) > 3.3), 1.0).otherwise(chance)
+    return (uneven <= 4) & (F.abs(runs) <= 3.3) & (F.abs(serial) <= 3.3)
+
+
+def ordinary_chance(token: Column) -> Column:
+    """The chance that an ordinary token looks as random as ``token``; 1 if it fails a test of randomness."""
+    chance = F.lit(1.0)
+    for pattern, alphabet, ordinary in reversed(ENCODINGS):
+        if isinstance(ordinary, tuple):
+            ordinary = _lower_tail((pair_frequency(token) - ordinary[0]) / ordinary[1])
+        chance = F.when(token.rlike(pattern), F.when(looks_random(token, alphabet), ordinary).otherwise(1.0)).otherwise(chance)
+    return chance
 
 
 def random_tokens(tokens: Column, false_share: float = 0.01) -> Column:
@@ -90,17 +157,11 @@ def random_tokens(tokens: Column, false_share: float = 0.01) -> Column:
     Chances are divided by the token's length over the mean length, sorted,
     and compared with rising limits (Benjamini and Hochberg's rule).
     """
-    def chance(value: Column) -> Column:
-        judged = F.lit(1.0)
-        for pattern, alphabet, equal in reversed(ENCODINGS):
-            judged = F.when(value.rlike(pattern), ordinary_chance(value, alphabet, equal)).otherwise(judged)
-        return judged
-
     length = lambda t: t["end"] - t["start"]
 
     def judge(tokens: Column, mean: Column) -> Column:
         ranked = F.array_sort(F.transform(tokens, lambda t: F.struct(
-            (chance(t["value"]) * mean / length(t)).alias("chance"), t.alias("token"))))
+            (ordinary_chance(t["value"]) * mean / length(t)).alias("chance"), t.alias("token"))))
         return let(ranked, lambda r: F.transform(F.slice(r, F.lit(1), 1 + F.coalesce(F.array_max(F.transform(
             r, lambda t, i: F.when(t["chance"] <= false_share * (i + 1) / F.size(r), i).otherwise(-1))), F.lit(-1))), lambda t: t["token"]))
 
