@@ -4,12 +4,14 @@ A document's ids are split into pieces whose lengths are powers of two: as
 many of the largest length as fit, then the binary digits of what remains.
 Each piece is a sequence of its own, so that no sequence crosses documents
 and none needs padding. Sequences of one length form a bucket, from which
-batches of equal shape are drawn.
+batches of equal shape are drawn: no partition holds two lengths, and large
+buckets are spread over many partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from streamtables.llm.tokens import binary_slices, encoded_parts, library_memory, read_tokenizer
 
+BYTES_PER_TOKEN = 4  # about, in prose
+PIECE_COST = 1024  # of handling a piece, in tokens
+
 
 def piece_lengths(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and length of each piece, in the order of rows and longest first."""
@@ -39,6 +44,21 @@ def _pieces(tokenizer, end_id: int, longest: int) -> Callable[[Iterator[pa.Recor
     return run
 
 
+def bucket_partitions(docs: DataFrame, text: str, longest: int) -> dict[int, int]:
+    """How many partitions each length gets, by the work its pieces make, as estimated from the texts' sizes.
+
+    Every other text counts as having a piece of each length that it could
+    have, so that many texts of equal size at most double a partition's work.
+    """
+    tokens = F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN + 1
+    powers = [longest >> k for k in range(longest.bit_length())]
+    pieces = [F.sum(F.when(2 * tokens >= p, tokens / p if p == longest else 0.5)) for p in powers]
+    counts = docs.agg(*[c.alias(str(p)) for p, c in zip(powers, pieces)]).first()
+    work = {p: (counts[str(p)] or 0) * (p + PIECE_COST) for p in powers}
+    total = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {p: max(1, round(total * w / max(1, sum(work.values())))) for p, w in work.items()}
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id",
                    text: str = "text", longest: int = 4096) -> DataFrame:
     """Encode every whole text and split it into sequences of power-of-two length.
@@ -49,17 +69,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: st
     sequence, here always 0. Each document is followed by ``end_id``; a null
     text counts as empty and yields that id alone. Rows that repeat an id are
     packed each on their own; an empty table gives no pieces. ``longest`` is a
-    power of two. Every row is handled where it is read.
+    power of two. All pieces in a partition have the same length.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"not a power of two: {longest}")
     tokenizer = read_tokenizer(docs.sparkSession, tokenizer_file)
-    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-            .mapInArrow(_pieces(tokenizer, end_id, longest),
-                        "doc_id long, start long, length long, doc_tokens long, ids binary")
-            .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))
-
-
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write the sequences with a folder for each length, from which equal batches are read."""
-    pieces.write.partitionBy("length").parquet(path)
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    pieces = (docs.mapInArrow(_pieces(tokenizer, end_id, longest),
+                              "doc_id long, start long, length long, doc_tokens long, ids binary")
+              .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))
+    parts = bucket_partitions(docs, "text", longest)
+    firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    of_length = lambda values: F.create_map(*[F.lit(v) for pair in values.items() for v in pair])[F.col("length")]
+    place = of_length(firsts) + F.pmod(F.xxhash64("sequence_id"), of_length(parts))
+    return pieces.repartitionById(sum(parts.values()), place.cast("int"))
