@@ -548,3 +548,12 @@ def test_live_smoke_peak_job_resumes(spark):
     sensors.run_smoke_peaks(spark, src, table, cp, files_per_trigger=1)
     got = [(r.device, r.window_start, r.max_smoke, r.readings) for r in spark.read.parquet(table).collect()]
     assert got == [("d1", datetime(2024, 3, 4, 0, 0), 0.9, 2)]
+
+
+def test_rating_fold_gets_one_row_per_movie_and_task(spark):
+    rows = [(k % 10 and 7, float(k % 5)) for k in range(1000)]
+    ratings_of = spark.createDataFrame(rows, "movieId int, rating double").repartition(3)
+    partial = ratings_of.mapInPandas(ratings.partial_sums(), f"movieId int, {ratings.STATE_SCHEMA}").collect()
+    assert len(partial) <= 6
+    assert sum(r["count"] for r in partial if r.movieId == 7) == 900
+    assert sum(r["sum"] for r in partial) == sum(v for _, v in rows)
