@@ -58,3 +58,14 @@ def take_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
+    """Slopes of the columns of ``x`` and, last, the base of a logistic regression on labels 0 and 1."""
+    scale = np.append(x.std(axis=0), 1.0)
+    scale[scale == 0] = 1.0
+    z, w = np.column_stack([x, np.ones(len(x))]) / scale, np.zeros(x.shape[1] + 1)
+    for _ in range(50):  # Newton steps
+        p = 1 / (1 + np.exp(-np.clip(z @ w, -500, 500)))
+        w -= np.linalg.solve((z.T * (p * (1 - p))) @ z + ridge * np.eye(len(w)), z.T @ (p - y) + ridge * w)
+    return w / scale

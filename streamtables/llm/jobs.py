@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from streamtables.llm import (
-    byte_pairs, embedding_dedup, language, nearest, packing, personal_data, quality, secret_scan, similar_documents,
-    token_files,
+    byte_pairs, embedding_dedup, fill_in_middle, language, lexical_search, nearest, packing, personal_data, quality,
+    secret_scan, similar_documents, token_files, toxicity,
 )
 from streamtables.llm.common import fold
 from streamtables.session import run_folder
@@ -17,6 +17,7 @@ from streamtables.sources import read_table
 END_ID = 2
 HELD_OUT = 2
 KEEP_SCORE = 0.7
+TOXIC_SCORE = 0.3
 
 
 def _tokenizer(name: str) -> str:
@@ -106,3 +107,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train_quality(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
     return (docs.select("doc_id", _held_out().alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", F.when(F.col("score") >= KEEP_SCORE, 1).otherwise(0)))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    return (docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", F.when(F.col("score") >= TOXIC_SCORE, 1).otherwise(0)))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and reordered for fill-in-the-middle training, with digests of the new and the restored text."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    found = lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                                            k=20, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
