@@ -17,8 +17,9 @@ from streamtables.functions.parse import UTC_SECONDS_PATTERN, parse_utc_seconds
 from streamtables.operators.records import field, split_fields
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
+from streamtables.sources.files import read_files
 from streamtables.sources.tables import read_table, stream_table
-from streamtables.streaming.sinks import current_snapshot, drain, write_snapshots
+from streamtables.streaming.sinks import current_snapshot, drain, write_snapshots, write_stream
 
 ACTIVITY_COLUMNS = ["window_start", "window_end", "userId", "clickCount"]
 
@@ -105,6 +106,20 @@ def user_activity_snapshot_table(spark: SparkSession, data_dir: str) -> DataFram
     return current_snapshot(spark, f"{work}/table").select(*ACTIVITY_COLUMNS)
 
 
+def land_click_files(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+                     files_per_trigger: int | None = None) -> None:
+    """Append every line of a watched directory of text files to a Parquet table, undecoded.
+
+    ``file_time`` comes from the files' ``file_time=...`` folders. Repeated
+    and empty lines are kept. Rerunning with the same checkpoint takes only
+    new files, so each line lands exactly once however often the job stops.
+    """
+    lines = read_files(spark, source, "text", "value string, file_time timestamp", streaming=True,
+                       files_per_trigger=files_per_trigger)
+    drain(write_stream(lines.select("file_time", "value"), "parquet", checkpoint=checkpoint, path=table,
+                       trigger="available_now"))
+
+
 def url_windows(lines: DataFrame, size: str = "1 hour") -> DataFrame:
     """Clicks and distinct users per url and tumbling hour of click time."""
     out = windowed(accepted_clicks(lines), "click_time", size, ["url"],
@@ -144,10 +159,10 @@ SELECT arrival_time, value, CASE WHEN n < 3 THEN 'too_few_fields' ELSE 'bad_time
 FROM ({DECODED_CLICKS_SQL}) WHERE n < 3 OR click_time IS NULL
 """
 
-_ACCEPTED = f"SELECT * FROM ({DECODED_CLICKS_SQL}) WHERE n >= 3 AND click_time IS NOT NULL AND url <> ''"
+ACCEPTED_CLICKS_SQL = f"SELECT * FROM ({DECODED_CLICKS_SQL}) WHERE n >= 3 AND click_time IS NOT NULL AND url <> ''"
 
 USER_ACTIVITY_SQL = f"""
-WITH a AS ({_ACCEPTED}),
+WITH a AS ({ACCEPTED_CLICKS_SQL}),
 w AS (SELECT userId, time_bucket(INTERVAL 5 MINUTE, click_time, TIMESTAMP '1970-01-01') - i * INTERVAL 5 MINUTE AS ws
       FROM a, range(2) r(i))
 SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, userId, count(*) AS clickCount
@@ -157,7 +172,7 @@ FROM w GROUP BY ALL
 USER_ACTIVITY_SNAPSHOT_TABLE_SQL = USER_ACTIVITY_SQL
 
 URL_CLICK_WINDOWS_SQL = f"""
-WITH a AS ({_ACCEPTED})
+WITH a AS ({ACCEPTED_CLICKS_SQL})
 SELECT time_bucket(INTERVAL 1 HOUR, click_time, TIMESTAMP '1970-01-01') AS window_start,
        time_bucket(INTERVAL 1 HOUR, click_time, TIMESTAMP '1970-01-01') + INTERVAL 1 HOUR AS window_end,
        url, count(*) AS clicks, count(DISTINCT userId) AS users

@@ -22,8 +22,9 @@ from streamtables.operators.records import encode_json
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
 from streamtables.sources.files import read_files
-from streamtables.sources.tables import read_table
+from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming import replay
+from streamtables.streaming.merges import current_rows, day_part, hash_part, merge_stream
 from streamtables.streaming.sinks import drain, latest_rows, write_batches, write_stream
 
 # The positional CSV schema of a reading, in file column order.
@@ -40,6 +41,8 @@ CSV_SCHEMA = T.StructType([
 ])
 MEASURES = ["co", "humidity", "lpg", "smoke", "temp"]
 TREND_COLUMNS = ["device", "window_start", "window_end", "humidity_avg", "lpg_avg"]
+UPSERT_SCHEMA = ("device string, window_start timestamp, window_end timestamp, humidity_avg double, lpg_avg double, "
+                 "updated_batch timestamp")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +263,9 @@ def run_trend_upserts(spark: SparkSession, source: str, table: str, checkpoint:
                       files_per_trigger: int = 1) -> None:
     """Merge each batch's changed windows into a table keyed by (device, window).
 
+    The table's parts are days, so a batch rewrites only the days whose
+    windows it changed.
+
     ``updated_batch`` is the arrival time of the newest file that touched the
     window; it is part of the aggregate state, so it does not depend on the
     order in which files are taken.
@@ -270,12 +276,45 @@ def run_trend_upserts(spark: SparkSession, source: str, table: str, checkpoint:
     out = windowed(timed, "ts", "2 hours", ["device"], {
         "humidity_avg": F.avg("humidity"), "lpg_avg": F.avg("lpg"),
         "updated_batch": F.max("arrival_time")})
-    drain(write_batches(out.select(*TREND_COLUMNS, "updated_batch"), table, checkpoint=checkpoint,
-                        mode="update", trigger="available_now"))
+    drain(merge_stream(out.select(*TREND_COLUMNS, "updated_batch"), table, ["device", "window_start"],
+                       day_part("window_start"), checkpoint=checkpoint, trigger="available_now"))
 
 
 def current_upserts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["device", "window_start"]).select(*TREND_COLUMNS, "updated_batch")
+    """The merged table after its newest batch."""
+    return current_rows(spark, table, UPSERT_SCHEMA)
+
+
+# ---------------------------------------------------------------- status board
+
+STATUS_MEASURES = ["co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
+STATUS_SCHEMA = "device string, last_seen timestamp, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in sorted(CSV_SCHEMA, key=lambda f: f.name) if f.name in STATUS_MEASURES)
+
+
+def last_readings(readings: DataFrame) -> DataFrame:
+    """Each device's newest reading time and the last known value of every measure.
+
+    A measure's value is its newest one that is not null, so one row may
+    combine several readings. Of equally old values the one that arrived last
+    counts, then the largest. Readings without a finite ``ts`` are left out.
+    """
+    timed = readings.where(F.abs("ts") < float("inf"))
+    last = [F.max(F.when(F.col(m).isNotNull(), F.struct("ts", "arrival_time", m)))[m].alias(m) for m in STATUS_MEASURES]
+    return (timed.groupBy("device").agg(F.max("ts").alias("last_seen"), *last)
+            .withColumn("last_seen", epoch_seconds_to_timestamp("last_seen")))
+
+
+def run_last_readings(readings: DataFrame, table: str, checkpoint: str, *, trigger: str | None = "available_now"):
+    """Keep the status table current: after each batch the devices in it have their new row. Returns the query."""
+    return merge_stream(last_readings(readings), table, ["device"], hash_part(["device"], 8), checkpoint=checkpoint, trigger=trigger)
+
+
+def device_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per device with its last known value of every measure, kept from the stream of readings."""
+    work = new_work(spark, "device_last_readings")
+    drain(run_last_readings(stream_table(spark, data_dir, "sensor_readings"), work["table"], work["checkpoint"]))
+    return current_rows(spark, work["table"], STATUS_SCHEMA)
 
 
 def new_work(spark: SparkSession, job: str) -> dict:
@@ -285,6 +324,11 @@ def new_work(spark: SparkSession, job: str) -> dict:
 
 
 # Reference SQL (DuckDB) over a view named sensor_readings.
+DEVICE_LAST_READINGS_SQL = "WITH r AS (SELECT * FROM sensor_readings WHERE isfinite(ts)) SELECT device, " + \
+    "make_timestamp(CAST(round(max(ts) * 1000000) AS BIGINT)) AS last_seen, " + ", ".join(
+        f"max({{'t': ts, 'a': arrival_time, 'v': {m}}}) FILTER (WHERE {m} IS NOT NULL).v AS {m}" for m in STATUS_MEASURES) + \
+    " FROM r GROUP BY device"
+
 SENSOR_NUMERIC_PROFILE_SQL = "SELECT device, " + ", ".join(
     f"min({m}) AS {m}_min, max({m}) AS {m}_max, sum({m}) AS {m}_sum, avg({m}) AS {m}_avg"
     for m in MEASURES) + " FROM sensor_readings GROUP BY device"

@@ -90,6 +90,52 @@ def store_transaction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_windows(decode_transaction_records(_records(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- each transaction once
+
+UNIQUE_COLUMNS = ["transaction_id", "card_id", "user_id", "purchase_id", "store_id", "event_timestamp"]
+_ORDER = ["event_timestamp", "partition_id", "record_offset"]
+
+
+def first_records(transactions: DataFrame, *also: str) -> DataFrame:
+    """The first record of every transaction: the earliest, then that of the lowest partition and offset.
+
+    Records without a ``transaction_id`` are left out; values that differ in
+    later deliveries don't count. Works on tables and, in update mode, on
+    streams; ``also`` carries further columns of the first record along.
+    """
+    record = F.struct(*_ORDER, *[c for c in UNIQUE_COLUMNS[1:] if c not in _ORDER], *also)
+    return (transactions.where(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id").agg(F.min(record).alias("__first"))
+            .select("transaction_id", "__first.*"))
+
+
+def run_unique_transactions(transactions: DataFrame, table: str, quarantine: str, checkpoint: str, *,
+                            trigger: str | None = "available_now"):
+    """Write each transaction to ``table`` once, however often and in whatever batch it is delivered again.
+
+    The state keeps every transaction's first record, stamped with the time of
+    the batch that brought it. Only transactions whose first record came with
+    the present batch are written, so a redelivery writes nothing. Should a
+    slow partition bring a record that is even earlier, it is written too and
+    ``latest_rows`` prefers it. Batches are stored under their id: one that is
+    replayed after a failure replaces its own rows. Records without a
+    transaction id go to ``quarantine``, each once. Returns both queries.
+    """
+    first = first_records(transactions.withColumn("__batch", F.current_timestamp()), "__batch")
+    new = first.where(F.col("__batch") == F.current_timestamp()).select(*UNIQUE_COLUMNS)
+    unnamed = transactions.where(F.col("transaction_id").isNull())
+    return [write_batches(new, table, checkpoint=f"{checkpoint}/transactions", mode="update", trigger=trigger),
+            write_stream(unnamed, "parquet", checkpoint=f"{checkpoint}/quarantine", path=quarantine, trigger=trigger)]
+
+
+def unique_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table with each transaction once, kept from the stream of deliveries."""
+    work = run_folder(spark, "unique_transactions")
+    stream = decode_transaction_records(stream_table(spark, data_dir, "topic_records"))
+    drain(run_unique_transactions(stream, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"))
+    return latest_rows(spark, f"{work}/table", ["transaction_id"]).select(*UNIQUE_COLUMNS)
+
+
 LANDING_COLUMNS = ["topic", "partition_id", "record_offset", "record_time", "record_key", "value",
                    "record_date"]
 
@@ -156,6 +202,13 @@ SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, store_id, count
 FROM t GROUP BY ALL
 """
 
+UNIQUE_TRANSACTIONS_SQL = """
+SELECT transaction_id, card_id, user_id, purchase_id, store_id, event_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY event_timestamp, partition_id, record_offset) AS place
+      FROM (""" + DECODED_TRANSACTIONS_SQL + """) WHERE transaction_id IS NOT NULL)
+WHERE place = 1
+"""
+
 TOPIC_LANDING_SQL = """
 SELECT topic, partition_id, record_offset, record_time, record_key, value,
        CAST(timezone('UTC', record_time) AS DATE) AS record_date

@@ -69,27 +69,30 @@ def batch_writer(path: str, *, fmt: str = "parquet", batch_col: str = "batch_id"
                  extra: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function that stores each batch under its batch id.
 
-    The batch's folder is replaced as a whole (dynamic partition overwrite),
-    so a replayed batch leaves one copy and readers see either the old or
-    the new rows of that batch, never a mix.
+    The batch's folder is replaced as a whole, so a batch that is replayed
+    leaves one copy, and none of its old rows if it is empty by now. An empty
+    batch still stores its columns, so the table can always be read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if extra is None else extra(batch, batch_id)
-        (out.withColumn(batch_col, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(batch_col).format(fmt).save(path))
+        out.write.mode("overwrite").format(fmt).save(f"{path}/{batch_col}={batch_id}")
     return write
 
 
+def write_each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], *, checkpoint: str, mode: str = "update",
+                     trigger: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start ``df`` with ``write(rows, batch_id)`` as its sink."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    if name is not None:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger).start()
+
+
 def write_batches(df: DataFrame, path: str, *, checkpoint: str, mode: str = "update",
                   trigger: str | None = None, name: str | None = None,
                   extra: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Store each micro-batch's output rows under its batch id."""
-    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(path, extra=extra)))
-    if name is not None:
-        writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return write_each_batch(df, batch_writer(path, extra=extra), checkpoint=checkpoint, mode=mode, trigger=trigger, name=name)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], *,
