@@ -2,9 +2,9 @@
 
 A click is attributed to an impression of the same ad shown at most one
 minute earlier (both ends inclusive). The streaming attribution job
-watermarks impressions by 1 minute and clicks by 2 minutes; its batch
-replay (``attribution_replay``) rebuilds what that job emits when batches
-are cut every 10 s of arrival time, including which rows were too late.
+watermarks impressions by 1 minute and clicks by 2 minutes.
+``attribute_history`` runs that job over stored rows, and
+``attribution_replay`` works out the same rows in one batch job.
 
 Popular ads are shown far more often than others. Every batch match goes
 through ``interval_pairs``, which joins on (ad, one-minute bucket), so a
@@ -21,6 +21,7 @@ from streamtables.operators.joins import interval_join, interval_pairs, salted_j
 from streamtables.operators.records import sample_rows
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
+from streamtables.sources.replays import land_in_order, replay_files, replay_in_order
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming import replay
 from streamtables.streaming.sinks import drain, write_stream
@@ -64,25 +65,22 @@ def match_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select("ad_id", "impression_time", "click_time")
 
 
-def replay_impressions(spark: SparkSession, data_dir: str, table: str, checkpoint: str, *,
-                       files_per_trigger: int = 1) -> None:
-    """Offer the stored impressions as a stream, at most ``files_per_trigger``
-    files per batch, appending every row once to a Parquet table.
+def replay_impressions(impressions: DataFrame, files: str, table: str, checkpoint: str, *, n_files: int = 16,
+                       files_per_trigger: int = 2) -> None:
+    """Offer impressions as a stream in arrival order, ``files_per_trigger``
+    files a batch, appending every row once to a Parquet table.
 
-    The file source takes files oldest first (by modification time), so a
-    store that lands its files in arrival order is replayed in that order;
-    rows of one file always arrive together. The checkpoint makes a rerun
-    take only files it has not offered yet.
+    ``files`` is the folder for the ordered files. The checkpoint makes a
+    rerun take only files it has not offered yet.
     """
-    stream = stream_table(spark, data_dir, "impressions", files_per_trigger=files_per_trigger)
-    drain(write_stream(stream.select(*IMP_COLS), "parquet", mode="append", checkpoint=checkpoint,
-                       path=table, trigger="available_now"))
+    stream = replay_in_order(impressions.select(*IMP_COLS), files, "arrival_time", n_files, files_per_trigger)
+    drain(write_stream(stream, "parquet", mode="append", checkpoint=checkpoint, path=table, trigger="available_now"))
 
 
 def impression_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayed impression stream, collected into a table."""
+    """The impressions replayed in arrival order, collected into a table."""
     work = run_folder(spark, "impression_replay")
-    replay_impressions(spark, data_dir, f"{work}/table", f"{work}/checkpoint")
+    replay_impressions(_impressions(spark, data_dir), f"{work}/files", f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table").select(*IMP_COLS)
 
 
@@ -114,26 +112,29 @@ def run_attribution(impressions: DataFrame, clicks: DataFrame, table: str, check
 
 # ---------------------------------------------------------------- batch replay
 
-def kept_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,
-              delays: tuple[int, int] = (60, 120), late_by: str = "current"):
-    """Rows the streaming join keeps, and the final watermark.
+def timely_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,
+                delays: tuple[int, int] = (60, 120), late_by: str = "current"):
+    """Rows the live join keeps, and the final watermark.
 
     Batches are arrival times floored to ``batch_seconds``; a row is late
     when its event time is below its batch's watermark (the smaller of the
-    two inputs' greatest earlier event time minus their delays).
+    two inputs' greatest earlier event time minus their delays). With
+    ``late_by="previous"`` the batch before's watermark counts, and a row at
+    exactly that time is late too.
     """
     imp = impressions.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
     clk = clicks.withColumn("batch", replay.batch_by_arrival("arrival_time", batch_seconds))
     inputs = [replay.TimedInput(imp, "impression_time", delays[0]),
               replay.TimedInput(clk, "click_time", delays[1])]
     marks, closed_by = replay.watermarks(inputs, late_by=late_by)
-    imp_kept = (replay.tag_watermark(imp, marks)
-                .where(F.col("watermark").isNull() | (F.col("impression_time") >= F.col("watermark")))
-                .select(F.col("ad_id").alias("impressionAdId"), F.col("impression_time").alias("impressionTime")))
-    clk_kept = (replay.tag_watermark(clk, marks)
-                .where(F.col("watermark").isNull() | (F.col("click_time") >= F.col("watermark")))
-                .select(F.col("ad_id").alias("clickAdId"), F.col("click_time").alias("clickTime")))
-    return imp_kept, clk_kept, closed_by
+
+    def timely(rows: DataFrame, event_time: str) -> DataFrame:
+        above = F.col(event_time) > F.col("watermark")
+        if late_by == "current":
+            above = above | (F.col(event_time) == F.col("watermark"))
+        return replay.tag_watermark(rows, marks).where(F.col("watermark").isNull() | above).drop("batch", "watermark")
+
+    return timely(imp, "impression_time"), timely(clk, "click_time"), closed_by
 
 
 def late_rows(impressions: DataFrame, clicks: DataFrame, batch_seconds: int = 10,
@@ -178,7 +179,9 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
     impression older than the final watermark; ``full_outer`` adds both;
     ``left_semi`` lists each kept impression with a match once per copy.
     """
-    imp, clk, closed = kept_rows(impressions, clicks, late_by=late_by)
+    imp, clk, closed = timely_rows(impressions, clicks, late_by=late_by)
+    imp = imp.select(F.col("ad_id").alias("impressionAdId"), F.col("impression_time").alias("impressionTime"))
+    clk = clk.select(F.col("ad_id").alias("clickAdId"), F.col("click_time").alias("clickTime"))
     pairs = _pairs(imp, clk)
     if how == "inner":
         return pairs
@@ -208,29 +211,61 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
     return out
 
 
+REPLAY_FILES = 6
+
+
+def attribute_history(impressions: DataFrame, clicks: DataFrame, work: str, how: str = "inner", *,
+                      late_by: str = "current", files: int = REPLAY_FILES) -> DataFrame:
+    """Run the live attribution job over stored rows and return the table it wrote.
+
+    Live batches are cut every 10 seconds. Rows that are late by those batches
+    are dropped first; the others are replayed in ``files`` stretches of
+    arrival time, both sides in step, so the history needs a few large batches
+    instead of thousands. State and offsets are in ``work``: when the job
+    fails, starting it again with the same checkpoint goes on from there.
+    """
+    imp, clk, _ = timely_rows(impressions.select(*IMP_COLS), clicks.select(*CLK_COLS), late_by=late_by)
+    both = (imp.withColumn("side", F.lit("impression"))
+            .unionByName(clk.withColumn("side", F.lit("click")), allowMissingColumns=True))
+    land_in_order(both, f"{work}/files", "arrival_time", files)
+    side = lambda name: replay_files(both.sparkSession, f"{work}/files", both.schema).where(F.col("side") == name)
+    run_attribution(side("impression"), side("click"), f"{work}/table", f"{work}/checkpoint", how=how)
+    return both.sparkSession.read.parquet(f"{work}/table")
+
+
+def _attributed(spark: SparkSession, data_dir: str, how: str, late_by: str = "current") -> DataFrame:
+    return attribute_history(_impressions(spark, data_dir), _clicks(spark, data_dir),
+                             run_folder(spark, f"attribute_clicks_{how}"), how, late_by=late_by)
+
+
 def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks matched to impressions of the same ad shown at most a minute earlier, as the watermarked stream emits them."""
-    return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "inner")
+    """Clicks matched to impressions of the same ad shown at most a minute earlier, by the watermarked stream."""
+    return _attributed(spark, data_dir, "inner")
+
+
+def attribute_clicks_spark4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with rows judged late by the watermark of the batch before, as Spark 4 does."""
+    return _attributed(spark, data_dir, "inner", late_by="previous")
 
 
 def attribute_clicks_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution plus impressions that got no click, once the watermark rules a click out."""
-    return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "left_outer")
+    return _attributed(spark, data_dir, "left_outer")
 
 
 def attribute_clicks_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution plus clicks that no impression explains, once the watermark rules one out."""
-    return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "right_outer")
+    return _attributed(spark, data_dir, "right_outer")
 
 
 def attribute_clicks_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer attribution: matches, unclicked impressions and unexplained clicks once the watermark rules a match out."""
-    return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "full_outer")
+    return _attributed(spark, data_dir, "full_outer")
 
 
 def attribute_clicks_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions that received at least one click within a minute, each kept copy once."""
-    return attribution_replay(_impressions(spark, data_dir), _clicks(spark, data_dir), "left_semi")
+    return _attributed(spark, data_dir, "left_semi")
 
 
 # ---------------------------------------------------------------- history reports
@@ -345,6 +380,13 @@ FROM ib JOIN wm USING (batch) WHERE impression_time < wm
 UNION ALL
 SELECT 'click', ad_id, click_time, arrival_time, wm FROM cb JOIN wm USING (batch) WHERE click_time < wm
 """
+ATTRIBUTE_CLICKS_SPARK4_SQL = _KEPT_SQL + """,
+pm AS (SELECT batch, lag(wm) OVER (ORDER BY batch) AS wm FROM wm)
+SELECT i.ad_id AS impressionAdId, impression_time AS impressionTime, c.ad_id AS clickAdId, click_time AS clickTime
+FROM (SELECT ib.* FROM ib JOIN pm USING (batch) WHERE wm IS NULL OR impression_time > wm) i
+JOIN (SELECT cb.* FROM cb JOIN pm USING (batch) WHERE wm IS NULL OR click_time > wm) c
+  ON i.ad_id = c.ad_id AND click_time BETWEEN impression_time AND impression_time + INTERVAL 1 MINUTE
+"""
 ATTRIBUTE_CLICKS_LEFT_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM li"
 ATTRIBUTE_CLICKS_RIGHT_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM lc"
 ATTRIBUTE_CLICKS_FULL_SQL = _KEPT_SQL + "SELECT * FROM pairs UNION ALL SELECT * FROM li UNION ALL SELECT * FROM lc"

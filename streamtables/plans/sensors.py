@@ -22,6 +22,7 @@ from streamtables.operators.records import encode_json
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
 from streamtables.sources.files import read_files
+from streamtables.sources.replays import replay_in_order
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming import replay
 from streamtables.streaming.merges import current_rows, day_part, hash_part, merge_stream
@@ -178,32 +179,37 @@ def smoke_peaks_stream(readings: DataFrame, *, size: str = "1 hour", delay: str
     return out.select(*SMOKE_COLUMNS)
 
 
-def smoke_peaks_replay(readings: DataFrame, *, size_seconds: int = 3600,
-                       delay_seconds: int = 7200, late_by: str = "current") -> DataFrame:
-    """The append-mode result of :func:`smoke_peaks_stream` when every file
-    (one ``arrival_time``) is a micro-batch, computed as one batch job.
+def timely_readings(readings: DataFrame, size_seconds: int = 3600, delay_seconds: int = 7200) -> DataFrame:
+    """Readings that a live job with one file a batch counts.
 
     A reading is dropped when its window ends at or before its batch's
-    watermark; only windows closed by the final watermark are reported.
+    watermark: the greatest reading time of earlier files minus the delay.
     """
     timed = (with_instant(readings).where(F.col("ts").isNotNull())
              .withColumn("batch", replay.batch_by_arrival("arrival_time", None)))
-    marks, closed_by = replay.watermarks([replay.TimedInput(timed, "ts", delay_seconds)],
-                                         late_by=late_by)
-    kept = (replay.tag_watermark(timed, marks)
-            .withColumn("window", F.window("ts", f"{size_seconds} seconds"))
-            .where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))))
-    out = (kept.groupBy("window", "device")
-           .agg(F.max("smoke").alias("max_smoke"), F.count(F.lit(1)).alias("readings"))
-           .where(F.col("window.end") <= closed_by))
-    return out.select("device", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "max_smoke", "readings")
+    marks, _ = replay.watermarks([replay.TimedInput(timed, "ts", delay_seconds)])
+    end = F.window("ts", f"{size_seconds} seconds")["end"]
+    return (replay.tag_watermark(timed, marks).withColumn("__end", end)
+            .where(F.col("watermark").isNull() | (F.col("__end") > F.col("watermark"))).drop("__end", "watermark", "batch"))
+
+
+def smoke_peak_history(readings: DataFrame, work: str, *, files: int = 8) -> DataFrame:
+    """Run the live peak job over stored readings and return the table it wrote.
+
+    Live, every file is a batch. Readings that are late by those batches are
+    dropped first; the others are replayed in ``files`` stretches of arrival
+    time. ``work`` holds the table and the checkpoint to resume from.
+    """
+    timely = timely_readings(readings.select("ts", "device", "smoke", "arrival_time"))
+    stream = replay_in_order(timely, f"{work}/files", "arrival_time", files)
+    drain(write_stream(smoke_peaks_stream(stream), "parquet", checkpoint=f"{work}/checkpoint", path=f"{work}/table",
+                       trigger="available_now"))
+    return readings.sparkSession.read.parquet(f"{work}/table")
 
 
 def smoke_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly smoke peaks per device as the watermarked file stream emits
-    them (2-hour delay, one file per batch), rebuilt over the whole history."""
-    return smoke_peaks_replay(_readings(spark, data_dir))
+    """Hourly smoke peaks per device from the watermarked stream, each window emitted once it closes."""
+    return smoke_peak_history(_readings(spark, data_dir), run_folder(spark, "smoke_peaks"))
 
 
 # ---------------------------------------------------------------- file streams

@@ -3,9 +3,9 @@
 Ticks arrive as multi-line JSON files, one file a minute; a micro-batch is
 one file (one ``arrival_time``). The peak job keeps the highest price per
 stock over 1-hour windows sliding every 30 minutes with a 2-hour watermark
-and emits each window once it closes. ``peaks_replay`` rebuilds those
-results over the whole history as one batch job and ``late_ticks`` lists
-the contributions the stream throws away.
+and emits each window once it closes. ``peaks_with_audit`` runs it over the
+stored history and lists what it throws away as too late;
+``peaks_replay`` works out the same peaks in one batch job.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtables.functions.time import flatten_window
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
 from streamtables.sources.files import read_files
+from streamtables.sources.replays import land_in_order, replay_files
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming import replay
 from streamtables.streaming.sinks import drain, latest_rows, write_batches, write_stream
@@ -37,12 +39,21 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_ticks")
 
 
-def peaks_stream(ticks: DataFrame, *, delay: str = "2 hours") -> DataFrame:
-    """Streaming form: highest price per stock and sliding hour, watermarked."""
+def peaks_stream(ticks: DataFrame, *, delay: str = "2 hours", lost: Column | None = None) -> DataFrame:
+    """Streaming form: highest price per stock and sliding hour, watermarked.
+
+    ``lost`` is 1 for ticks that no longer count for the earlier of their two windows.
+    """
     timed = ticks.where(F.col("tick_time").isNotNull())
-    out = windowed(timed, "tick_time", "1 hour", ["stock"], {"max_price": F.max("price")},
-                   slide="30 minutes", delay=delay)
-    return out.select(*PEAK_COLUMNS)
+    price = F.col("price")
+    if lost is None:
+        out = windowed(timed, "tick_time", "1 hour", ["stock"], {"max_price": F.max(price)}, slide="30 minutes", delay=delay)
+        return out.select(*PEAK_COLUMNS)
+    window = F.window("tick_time", f"{SIZE_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    placed = timed.withWatermark("tick_time", delay).withColumn("window", window)
+    in_later = F.unix_micros("tick_time") - F.unix_micros("window.start") < SLIDE_SECONDS * 1_000_000
+    out = placed.where((lost == 0) | in_later).groupBy("window", "stock").agg(F.max(price).alias("max_price"))
+    return flatten_window(out).select(*PEAK_COLUMNS)
 
 
 def _tagged(ticks: DataFrame, late_by: str = "current") -> tuple[DataFrame, Column]:
@@ -68,19 +79,14 @@ def peaks_replay(ticks: DataFrame, *, late_by: str = "current") -> DataFrame:
                       F.col("window.end").alias("window_end"), "max_price")
 
 
-def price_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest price per stock over sliding hours as the watermarked file stream emits them."""
-    return peaks_replay(_ticks(spark, data_dir))
-
-
-def late_tick_audit(ticks: DataFrame) -> DataFrame:
-    """Tick rows with at least one window contribution dropped as late, with
-    their batch's watermark and how many of their two windows were lost.
+def late_windows(ticks: DataFrame) -> DataFrame:
+    """Ticks with a time, each with its batch's ``watermark`` and ``lost_windows``, how many of its two
+    windows had closed by then.
 
     A tick at time t lies in the windows ending at ``floor(t, 30 min) + 30
     min`` and ``+ 60 min``; each is lost when its end is at or before the
-    batch watermark. Counting both ends per row needs no expansion and no
-    shuffle beyond the watermark lookup, and repeated rows stay separate.
+    watermark. Counting both ends per row needs no expansion and no shuffle
+    beyond the watermark lookup, and repeated rows stay separate.
     """
     tagged, _ = _tagged(ticks)
     micros = F.unix_micros("tick_time")
@@ -88,14 +94,39 @@ def late_tick_audit(ticks: DataFrame) -> DataFrame:
     first_end = micros - F.pmod(micros, F.lit(slide)) + F.lit(slide)
     wm = F.unix_micros("watermark")
     lost = ((first_end <= wm).cast("int") + ((first_end + F.lit(slide)) <= wm).cast("int"))
-    out = tagged.withColumn("lost_windows", F.coalesce(lost, F.lit(0)))
-    return out.where(F.col("lost_windows") > 0).select(
-        "stock", "tick_time", "price", "arrival_time", "watermark", "lost_windows")
+    return tagged.drop("batch").withColumn("lost_windows", F.coalesce(lost, F.lit(0)))
+
+
+AUDIT_COLUMNS = ["stock", "tick_time", "price", "arrival_time", "watermark", "lost_windows"]
+
+
+def peaks_with_audit(ticks: DataFrame, work: str, *, files: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Run the live peak job over stored ticks; returns its peaks and the ticks it lost as too late.
+
+    Live, every file of a minute is a batch. Each tick is judged once by those
+    batches. Those that lose a window go to the audit table ``late`` in
+    ``work``; the ticks go on to the job in ``files`` stretches of arrival
+    time, a few large batches instead of thousands. A tick that lost only the
+    earlier of its windows still counts for the later one.
+    """
+    spark = ticks.sparkSession
+    judged = replay.materialize(late_windows(ticks).select(*AUDIT_COLUMNS))
+    judged.where(F.col("lost_windows") > 0).write.parquet(f"{work}/late")
+    land_in_order(judged.where(F.col("lost_windows") < 2), f"{work}/files", "arrival_time", files)
+    stream = replay_files(spark, f"{work}/files", judged.schema)
+    drain(write_stream(peaks_stream(stream, lost=F.col("lost_windows")), "parquet", checkpoint=f"{work}/checkpoint",
+                       path=f"{work}/peaks", trigger="available_now"))
+    return spark.read.parquet(f"{work}/peaks"), spark.read.parquet(f"{work}/late")
+
+
+def price_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest price per stock over sliding hours, each window emitted once it closes."""
+    return peaks_with_audit(_ticks(spark, data_dir), run_folder(spark, "price_peaks"))[0]
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks whose window contributions the peak stream drops as late, with the watermark and windows lost."""
-    return late_tick_audit(_ticks(spark, data_dir))
+    """Ticks whose window contributions the peak job drops as late, with the watermark and windows lost."""
+    return peaks_with_audit(_ticks(spark, data_dir), run_folder(spark, "late_ticks"))[1]
 
 
 def hourly_stats(ticks: DataFrame) -> DataFrame:
