@@ -94,25 +94,27 @@ def decode_json(df: DataFrame, schema: StructType, col: str = "value",
     as the record time) beside the decoded ones.
     """
     # Inside brackets, whatever follows the object shows as a second element or breaks the message.
-    message = F.try_parse_json(F.concat(F.lit("["), F.col(col).cast("string"), F.lit("]")))
-    kept = df.select(*[F.col(c) for c in keep], message.alias("__msg"))
-    alone = (F.coalesce(F.schema_of_variant(F.try_variant_get("__msg", "$[0]", "variant")), F.lit("")).startswith("OBJECT")
-             & F.try_variant_get("__msg", "$[1]", "variant").isNull())
-    return kept.select(*keep, *[F.when(alone, _json_field(F.col("__msg"), f)).alias(f.name) for f in schema])
-
-
-def _json_field(message: Column, declared: StructField) -> Column:
-    """The field of the first object in ``message`` if it has the declared type, else null."""
-    path, kind = f"$[0]['{declared.name}']", declared.dataType
-    found = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
+    text = df.select(*keep, F.col(col).cast("string").alias("__text"))
+    parsed = text.select(*keep, F.when(F.col("__text").rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(
+        F.concat(F.lit("["), "__text", F.lit("]")))).alias("__msg"))
+    alone = F.try_variant_get("__msg", "$[1]", "variant").isNull()
+    # Each field is fetched once and then judged by its type.
+    found = parsed.select(*keep, *[F.when(alone, F.try_variant_get("__msg", f"$[0]['{f.name}']", "variant")).alias(f.name) for f in schema])
+    return found.select(*keep, *[_json_value(f).alias(f.name) for f in schema])
+
+
+def _json_value(declared: StructField) -> Column:
+    """The fetched field if it has the declared type, else null."""
+    value, kind = declared.name, declared.dataType
+    found = F.schema_of_variant(value)
     if isinstance(kind, TimestampType):
-        text = F.try_variant_get(message, path, "string")
+        text = F.try_variant_get(value, "$", "string")
         return F.when((found == "STRING") & text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
     if isinstance(kind, StringType):
-        return F.when(found == "STRING", F.try_variant_get(message, path, "string"))
+        return F.when(found == "STRING", F.try_variant_get(value, "$", "string"))
     whole = isinstance(kind, IntegralType)
     right = found == "BIGINT" if whole else found != "STRING"
-    return F.when(right, F.try_variant_get(message, path, kind.simpleString()))
+    return F.when(right, F.try_variant_get(value, "$", kind.simpleString()))
 
 
 def encode_json(df: DataFrame, cols: Sequence[str] | None = None, out: str = "value") -> DataFrame:

@@ -65,7 +65,7 @@ def match_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select("ad_id", "impression_time", "click_time")
 
 
-def replay_impressions(impressions: DataFrame, files: str, table: str, checkpoint: str, *, n_files: int = 16,
+def replay_impressions(impressions: DataFrame, files: str, table: str, checkpoint: str, *, n_files: int = 8,
                        files_per_trigger: int = 2) -> None:
     """Offer impressions as a stream in arrival order, ``files_per_trigger``
     files a batch, appending every row once to a Parquet table.
@@ -211,7 +211,7 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
     return out
 
 
-REPLAY_FILES = 6
+REPLAY_FILES = 3
 
 
 def attribute_history(impressions: DataFrame, clicks: DataFrame, work: str, how: str = "inner", *,

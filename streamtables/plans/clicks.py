@@ -142,7 +142,7 @@ WITH s AS (
   FROM click_lines)
 SELECT arrival_time, value, len(f) AS n,
        f[1] AS userId,
-       CASE WHEN regexp_full_match(f[2], '{UTC_SECONDS_PATTERN[1:-1]}')
+       CASE WHEN regexp_full_match(f[2], '{UTC_SECONDS_PATTERN}')
             THEN try_strptime(f[2], '%Y-%m-%dT%H:%M:%SZ') END AS click_time,
        f[3] AS url
 FROM s

@@ -193,7 +193,7 @@ def timely_readings(readings: DataFrame, size_seconds: int = 3600, delay_seconds
             .where(F.col("watermark").isNull() | (F.col("__end") > F.col("watermark"))).drop("__end", "watermark", "batch"))
 
 
-def smoke_peak_history(readings: DataFrame, work: str, *, files: int = 8) -> DataFrame:
+def smoke_peak_history(readings: DataFrame, work: str, *, files: int = 3) -> DataFrame:
     """Run the live peak job over stored readings and return the table it wrote.
 
     Live, every file is a batch. Readings that are late by those batches are

@@ -100,7 +100,7 @@ def late_windows(ticks: DataFrame) -> DataFrame:
 AUDIT_COLUMNS = ["stock", "tick_time", "price", "arrival_time", "watermark", "lost_windows"]
 
 
-def peaks_with_audit(ticks: DataFrame, work: str, *, files: int = 8) -> tuple[DataFrame, DataFrame]:
+def peaks_with_audit(ticks: DataFrame, work: str, *, files: int = 3) -> tuple[DataFrame, DataFrame]:
     """Run the live peak job over stored ticks; returns its peaks and the ticks it lost as too late.
 
     Live, every file of a minute is a batch. Each tick is judged once by those
