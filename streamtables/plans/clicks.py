@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.parse import UTC_SECONDS_PATTERN, parse_utc_seconds
+from streamtables.functions.time import utc_date
 from streamtables.operators.records import field, split_fields
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
 from streamtables.sources.files import read_files
 from streamtables.sources.tables import read_table, stream_table
+from streamtables.streaming.merges import current_rows, merge_stream
 from streamtables.streaming.sinks import current_snapshot, drain, write_snapshots, write_stream
 
 ACTIVITY_COLUMNS = ["window_start", "window_end", "userId", "clickCount"]
@@ -132,6 +134,42 @@ def url_click_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_windows(_lines(spark, data_dir))
 
 
+# ---------------------------------------------------------------- active users
+
+SUMMARY_SCHEMA = "day date, users binary"
+
+
+def daily_users(lines: DataFrame, log_size: int = 14) -> DataFrame:
+    """One small sketch of the users per UTC day of click time, on tables and on streams.
+
+    A sketch takes at most about 2 ** ``log_size`` bytes; 14 gives an error of about 1 %.
+    """
+    user = F.concat(F.lit("="), "userId")  # sketches take no empty text, but an empty id is a user too
+    return (accepted_clicks(lines).groupBy(utc_date("click_time").alias("day"))
+            .agg(F.hll_sketch_agg(user, F.lit(log_size)).alias("users")))
+
+
+def run_daily_users(lines: DataFrame, table: str, checkpoint: str, *, trigger: str | None = "available_now"):
+    """Keep the table of daily sketches current; late clicks change their own day. Returns the query."""
+    return merge_stream(daily_users(lines), table, ["day"], F.year("day") * 100 + F.month("day"), checkpoint=checkpoint, trigger=trigger)
+
+
+def trailing_weeks(summaries: DataFrame) -> DataFrame:
+    """Estimated users per day, and over that day and the six before it, from the daily sketches alone."""
+    spread = summaries.select("users", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("after"), F.col("day").alias("own"))
+    weeks = (spread.select(F.date_add("own", F.col("after")).alias("day"), "users", (F.col("after") == 0).alias("today"))
+             .groupBy("day").agg(F.hll_union_agg("users").alias("week"), F.max(F.when(F.col("today"), F.col("users"))).alias("users")))
+    estimate = lambda sketch: F.hll_sketch_estimate(sketch).cast("double")
+    return weeks.where("users is not null").select("day", estimate("users").alias("daily"), estimate("week").alias("weekly"))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per day and trailing week, from a table of daily sketches."""
+    work = run_folder(spark, "active_users")
+    drain(run_daily_users(stream_table(spark, data_dir, "click_lines"), f"{work}/table", f"{work}/checkpoint"))
+    return trailing_weeks(current_rows(spark, f"{work}/table", SUMMARY_SCHEMA))
+
+
 # Reference SQL (DuckDB) over a view named click_lines. The split drops
 # empty fields at the end of the line before counting fields.
 DECODED_CLICKS_SQL = f"""
@@ -178,3 +216,10 @@ SELECT time_bucket(INTERVAL 1 HOUR, click_time, TIMESTAMP '1970-01-01') AS windo
        url, count(*) AS clicks, count(DISTINCT userId) AS users
 FROM a GROUP BY ALL
 """
+
+# The true numbers; the job's are estimates.
+ACTIVE_USERS_SQL = f"""
+WITH a AS (SELECT DISTINCT CAST(click_time AS DATE) AS day, userId FROM ({ACCEPTED_CLICKS_SQL}))
+SELECT d.day, count(DISTINCT userId) FILTER (WHERE a.day = d.day) AS daily, count(DISTINCT userId) AS weekly
+FROM (SELECT DISTINCT day FROM a) d JOIN a ON a.day BETWEEN d.day - 6 AND d.day GROUP BY ALL
+"""

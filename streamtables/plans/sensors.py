@@ -12,7 +12,7 @@ built-in one, so the hot device is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,6 +212,32 @@ def smoke_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoke_peak_history(_readings(spark, data_dir), run_folder(spark, "smoke_peaks"))
 
 
+ALARM_COLUMNS = ["device", "ts", "smoke", "usual_smoke"]
+
+
+def alarms(readings: DataFrame, *, times: float = 5.0, before_seconds: int = 3600) -> DataFrame:
+    """Readings whose smoke is more than ``times`` the device's mean over the time before.
+
+    Readings equal in device and time count as one, with the greatest smoke.
+    A device's readings are cut into blocks as long as that time, each with
+    the readings of the block before as context, so a device that sends a
+    large share of all rows is spread over many tasks.
+    """
+    finite = (F.abs("ts") < float("inf")) & (F.abs("smoke") < float("inf"))
+    span = before_seconds * 1_000_000
+    rows = (with_instant(readings.where(finite)).groupBy("device", "ts").agg(F.max("smoke").alias("smoke"))
+            .withColumn("at", F.unix_micros("ts")).withColumn("own", F.floor(F.col("at") / F.lit(span)))
+            .withColumn("block", F.explode(F.array(F.col("own"), F.col("own") + 1))))
+    earlier = Window.partitionBy("device", "block").orderBy("at").rangeBetween(-span, -1)
+    return (rows.withColumn("usual_smoke", F.avg("smoke").over(earlier))
+            .where((F.col("own") == F.col("block")) & (F.col("smoke") > times * F.col("usual_smoke"))).select(*ALARM_COLUMNS))
+
+
+def smoke_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with far more smoke than the same device measured in the hour before."""
+    return alarms(_readings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- file streams
 
 def read_sensor_files(spark: SparkSession, path: str, *, streaming: bool = False,
@@ -330,6 +356,14 @@ def new_work(spark: SparkSession, job: str) -> dict:
 
 
 # Reference SQL (DuckDB) over a view named sensor_readings.
+SMOKE_ALARMS_SQL = """
+WITH r AS (SELECT device, make_timestamp(CAST(round(ts * 1000000) AS BIGINT)) AS ts, max(smoke) AS smoke
+           FROM sensor_readings WHERE isfinite(ts) AND isfinite(smoke) GROUP BY ALL)
+SELECT * FROM (SELECT device, ts, smoke, avg(smoke) OVER (PARTITION BY device ORDER BY ts
+                 RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS usual_smoke FROM r)
+WHERE smoke > 5 * usual_smoke
+"""
+
 DEVICE_LAST_READINGS_SQL = "WITH r AS (SELECT * FROM sensor_readings WHERE isfinite(ts)) SELECT device, " + \
     "make_timestamp(CAST(round(max(ts) * 1000000) AS BIGINT)) AS last_seen, " + ", ".join(
         f"max({{'t': ts, 'a': arrival_time, 'v': {m}}}) FILTER (WHERE {m} IS NOT NULL).v AS {m}" for m in STATUS_MEASURES) + \

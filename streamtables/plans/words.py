@@ -19,6 +19,7 @@ from streamtables.operators.aggregates import count_by
 from streamtables.operators.records import tokenize
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
+from streamtables.sources.replays import replay_with_stop
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming.sinks import batch_writer, drain, latest_rows, write_topic
 
@@ -96,6 +97,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(spark, f"{work}/table", ["word"]).select("word", "count", "value")
 
 
+def word_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts from a job that is stopped after half of the lines and resumed from its checkpoint."""
+    work = run_folder(spark, "word_count_restart")
+    replay_with_stop(_lines(spark, data_dir), f"{work}/files", "arrival_time", lambda lines: drain(
+        run_word_count(lines, f"{work}/records", f"{work}/table", f"{work}/checkpoint")))
+    return latest_rows(spark, f"{work}/table", ["word"]).select("word", "count", "value")
+
+
 def word_counts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outgoing records of the running word count: one unkeyed JSON
     ``value`` per changed word per batch, with the batch id it was sent in."""
@@ -153,6 +162,8 @@ SELECT token AS word, count(*) AS count, to_json({{'word': token, 'count': count
 FROM ({_ALL_TOKENS}) GROUP BY token
 """
 
+WORD_COUNT_RESTART_SQL = WORD_COUNT_SQL
+
 RECENT_WORDS_SQL = f"""
 WITH w AS (SELECT token, time_bucket(INTERVAL 10 SECOND, arrival_time, TIMESTAMPTZ '1970-01-01 00:00:00+00')
                          - i * INTERVAL 10 SECOND AS ws

@@ -10,8 +10,10 @@ back from one batch to the next.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def land_in_order(rows: DataFrame, folder: str, time_col: str, files: int) -> None:
@@ -43,3 +45,16 @@ def replay_in_order(rows: DataFrame, folder: str, time_col: str, files: int, fil
     """Land a table's rows in ``folder`` and replay them."""
     land_in_order(rows, folder, time_col, files)
     return replay_files(rows.sparkSession, folder, rows.schema, files_per_trigger)
+
+
+def replay_with_stop(rows: DataFrame, folder: str, time_col: str, run: Callable[[DataFrame], None]) -> None:
+    """Replay about half of a table, stop, and replay the rest.
+
+    ``run`` is called twice with the stream, the second time with further
+    files in it, and has to resume from its own checkpoint.
+    """
+    middle = rows.agg(F.percentile_approx(F.unix_micros(time_col), 0.5)).first()[0] or 0
+    early = F.unix_micros(time_col) <= middle
+    for part in (early, ~early):
+        land_in_order(rows.where(part), folder, time_col, 2)
+        run(replay_files(rows.sparkSession, folder, rows.schema))
