@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -94,13 +95,63 @@ def library_memory(tokenizer_json: str) -> WordMemory:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def whole(strings: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    direct = _direct_encoder(tokenizer, whole)
+
     def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        found = [direct(s) for s in strings]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, whole([strings[k] for k in others])):
+            found[k] = ids
         return (np.fromiter(itertools.chain.from_iterable(found), np.uint32),
                 np.array([len(x) for x in found], np.int64))
     return WordMemory(encode)
 
 
+# A word of Latin letters that no normalization but lower case changes, and marks after it.
+_LATIN = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F"
+_PLAIN_WORD = re.compile(rf"( ?)([{_LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
+_PROBES = ["word", " word", " Word,", "Über", " déjà...", " señor!?)", " STRASSE", " a", " x_", " Œuvre;", " internationalisation-"]
+
+
+def _direct_encoder(tokenizer, whole: Callable[[list[str]], list[list[int]]]) -> Callable[[str], list[int] | None]:
+    """Encodes plain words by the tokenizer's merges alone, which takes a third of the time; None for other strings.
+
+    Most tokenizers cut a plain word into its letters and the marks after
+    them. Two ways are known to prepare the letters: with a sign for the space
+    before them, or in lower case without one. The way that gives the probes
+    the ids that the whole tokenizer gives them is taken, if any.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    signs = {k: shown(chr(k))[0][0] for k in range(0xC0, 0x180)}
+    merge, space = tokenizer.model.tokenize, shown(" ")[0][0]
+
+    def encoder(lower: bool) -> Callable[[str], list[int] | None]:
+        @lru_cache(maxsize=10_000)
+        def ids_of(piece: str) -> list[int]:
+            return [t.id for t in merge(piece)]
+
+        def encode(string: str) -> list[int] | None:
+            match = _PLAIN_WORD.fullmatch(string)
+            if not match:
+                return None
+            before, letters, marks = match.groups()
+            letters = letters.lower() if lower else letters
+            letters = letters if letters.isascii() else letters.translate(signs)
+            ids = [t.id for t in merge(space + letters if before and not lower else letters)]
+            return ids + ids_of(marks) if marks else ids
+        return encode
+
+    for direct in (encoder(False), encoder(True)):
+        if [direct(p) for p in _PROBES] == whole(_PROBES):
+            return direct
+    return lambda string: None
+
+
 def encoded_parts(batches: Iterator[pa.RecordBatch], column: str, memory: WordMemory,
                   end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with their texts' ids, each text followed by ``end_id`` if given: batch, ids, ids of each row."""
