@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from streamtables.llm.tokens import binary_slices, encoded_parts, library_memory, read_tokenizer
 
 BYTES_PER_TOKEN = 4  # about, in prose
+BYTES_PER_ID = 4
+PARTITION_BYTES = 64 << 20
 PIECE_COST = 1024  # of handling a piece, in tokens
 
 
@@ -55,7 +57,8 @@ def bucket_partitions(docs: DataFrame, text: str, longest: int) -> dict[int, int
     pieces = [F.sum(F.when(2 * tokens >= p, tokens / p if p == longest else 0.5)) for p in powers]
     counts = docs.agg(*[c.alias(str(p)) for p, c in zip(powers, pieces)]).first()
     work = {p: (counts[str(p)] or 0) * (p + PIECE_COST) for p in powers}
-    total = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = sum((counts[str(p)] or 0) * p * BYTES_PER_ID for p in powers)
+    total = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(size // PARTITION_BYTES))
     return {p: max(1, round(total * w / max(1, sum(work.values())))) for p, w in work.items()}
 
 
@@ -77,9 +80,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: st
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     pieces = (docs.mapInArrow(_pieces(tokenizer, end_id, longest),
                               "doc_id long, start long, length long, doc_tokens long, ids binary")
-              .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))
+              .withColumn("offset", F.lit(0).cast("long")))
     parts = bucket_partitions(docs, "text", longest)
     firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
     of_length = lambda values: F.create_map(*[F.lit(v) for pair in values.items() for v in pair])[F.col("length")]
-    place = of_length(firsts) + F.pmod(F.xxhash64("sequence_id"), of_length(parts))
-    return pieces.repartitionById(sum(parts.values()), place.cast("int"))
+    # A piece's place depends on the piece alone, so a repeated task deals the same pieces to the same places.
+    place = of_length(firsts) + F.pmod(F.xxhash64("doc_id", "start"), of_length(parts))
+    return (pieces.repartitionById(sum(parts.values()), place.cast("int"))
+            .withColumn("sequence_id", F.monotonically_increasing_id())
+            .select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"))

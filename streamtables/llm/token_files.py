@@ -17,13 +17,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from streamtables.llm.tokens import binary_slices, encoded_parts, library_memory, read_tokenizer
 
 _SEGMENT = ("part int, start_in_part long, doc_ids binary, doc_lengths binary, doc_nulls binary, "
             "n_ids long, block_ids int, plane_bits int, plane_sizes array<int>, planes binary")
 
+_BLOCK_FILES = 1024
+
 
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     """The 32 bit planes or 4 byte planes of some 32-bit ids, lowest first."""
@@ -117,11 +119,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     and ``ids`` (little-endian unsigned 32-bit integers).
     """
     segments = spark.read.schema(_SEGMENT).parquet(path)
-    parts = segments.groupBy("part").agg(F.max(F.col("start_in_part") + F.col("n_ids")).alias("n"))
-    earlier = parts.select(F.col("part").alias("earlier"), F.col("n").alias("ids_before"))
-    # One short row for each file.
-    before = (parts.join(F.broadcast(earlier), F.col("earlier") < F.col("part"), "left")
-              .groupBy("part").agg(F.coalesce(F.sum("ids_before"), F.lit(0)).alias("before")))
+    parts = (segments.groupBy("part").agg(F.max(F.col("start_in_part") + F.col("n_ids")).alias("n"))
+             .withColumn("block", F.floor(F.col("part") / _BLOCK_FILES)))
+    # Sums over the files of a block, and over the blocks: one short row for each thousand files.
+    blocks = parts.groupBy("block").agg(F.sum("n").alias("n"))
+    blocks = blocks.select("block", (F.sum("n").over(Window.orderBy("block")) - F.col("n")).alias("before_block"))
+    in_block = F.sum("n").over(Window.partitionBy("block").orderBy("part")) - F.col("n")
+    before = (parts.withColumn("before", in_block).join(F.broadcast(blocks), "block")
+              .select("part", (F.col("before") + F.col("before_block")).alias("before")))
     return (segments.join(F.broadcast(before), "part")
             .withColumn("start", F.col("before") + F.col("start_in_part"))
             .select("start", "doc_ids", "doc_lengths", "doc_nulls", "n_ids", "block_ids", "plane_bits", "plane_sizes", "planes")
