@@ -86,21 +86,32 @@ PAIRS = (
 )
 
 
+_PIECE = 128
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from the left: ``start`` and ``end`` in code points, and the ``value`` of ``group``."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("whole"), value.alias("value"))
     start = lambda done, x: done["at"] + F.length(x["before"])
-    return F.aggregate(
-        F.filter(rows, lambda x: x["whole"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
+    spans = lambda rows: F.aggregate(
+        rows, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
         lambda done, x: F.struct(
             (start(done, x) + F.length(x["whole"])).alias("at"),
             F.concat(done["spans"], F.array(F.struct(
                 start(done, x).alias("start"), (start(done, x) + F.length(x["whole"])).alias("end"),
-                x["value"].alias("value")))).alias("spans")),
-        lambda done: done["spans"])
+                x["value"].alias("value")))).alias("spans")))
+    # Appending copies what is there, so matches are placed in pieces first and the pieces in the text.
+    pieces = lambda rows: F.transform(F.sequence(F.lit(0), F.floor(F.size(rows) / _PIECE).cast("int")),
+                                      lambda k: spans(F.slice(rows, k * _PIECE + 1, F.lit(_PIECE))))
+    offsets = lambda done: F.aggregate(
+        done, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
+        lambda s, x: F.struct((s["at"] + x["at"]).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")))["all"]
+    placed = lambda done: F.flatten(F.zip_with(done, offsets(done), lambda x, at: F.transform(x["spans"], lambda m: F.struct(
+        (m["start"] + at).alias("start"), (m["end"] + at).alias("end"), m["value"].alias("value")))))
+    found = F.filter(rows, lambda x: x["whole"].isNotNull())
+    return let(found, lambda rows: F.when(F.size(rows) <= _PIECE, spans(rows)["spans"]).otherwise(let(pieces(rows), placed)))
 
 
 def _lower_tail(z: Column) -> Column:
