@@ -100,6 +100,11 @@ def late_windows(ticks: DataFrame) -> DataFrame:
 AUDIT_COLUMNS = ["stock", "tick_time", "price", "arrival_time", "watermark", "lost_windows"]
 
 
+def late_tick_audit(ticks: DataFrame) -> DataFrame:
+    """The ticks that lose at least one window."""
+    return late_windows(ticks).where(F.col("lost_windows") > 0).select(*AUDIT_COLUMNS)
+
+
 def peaks_with_audit(ticks: DataFrame, work: str, *, files: int = 3) -> tuple[DataFrame, DataFrame]:
     """Run the live peak job over stored ticks; returns its peaks and the ticks it lost as too late.
 
