@@ -81,3 +81,15 @@ def test_transaction_cube_levels(spark):
         2: {(None, "a", 2), (None, "b", 1)},
         3: {(None, None, 3)},
     }
+
+
+def test_active_users_are_close(spark):
+    # Day d has users d*100 to d*100 + 2999, each with two equal lines; nobody clicks on the third day.
+    days = [0, 1, 3, 8]
+    lines = spark.createDataFrame([(d,) for d in days], "d int").selectExpr(
+        "timestamp'2024-01-01' as arrival_time", "explode(sequence(d * 100, d * 100 + 2999)) as u", "d", "explode(array(1, 2)) as again").selectExpr(
+        "arrival_time", "concat(u, '#', date_add(date'2024-01-01', d), 'T10:00:00Z#/page') as value")
+    got = {r.day.day - 1: (r.daily, r.weekly) for r in clicks.trailing_weeks(clicks.daily_users(lines)).collect()}
+    true = {d: (3000, len({u for e in days if d - 6 <= e <= d for u in range(e * 100, e * 100 + 3000)})) for d in days}
+    assert got.keys() == true.keys()
+    assert all(abs(g - t) <= 0.05 * t for d in days for g, t in zip(got[d], true[d]))
