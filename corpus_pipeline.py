@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before
 it kept, and the folder with the stored tables. ``run`` applies them in turn;
 what a stage returns is written as Parquet and read again, so that lost
 executors never cost more than the stage at work.
+
+All stages but the last keep columns that they don't know. Repeated rows are judged alike,
+and one of them stays after the third stage; empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -12,18 +15,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from streamtables.llm import language_fit, packing, quality, secret_scan, similar_documents
+from streamtables.llm import language, packing, quality, secret_scan, similar_documents
 from streamtables.session import run_folder
 from streamtables.sources import read_table
 
-LEAST_LANGUAGE_FIT = 0.5
 LEAST_QUALITY_SCORE = 0.5
 END_ID = 2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; those without letters, and those that fit no language, go."""
-    return docs.where(language_fit.language_fit(F.col("text"), language_fit.train_profiles(docs)) >= LEAST_LANGUAGE_FIT)
+    """Documents in one of the labelled languages; those without letters, and those mostly in no such language, go."""
+    model = language.train_languages(docs, reject=True)
+    return docs.where(language.language_of(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,19 +22,30 @@ WINDOW = 256
 _WIDTHS = (2, 3, 4)
 _EMBEDDING, _FILTERS = 8, 8  # sizes of a byte's vector, and filters of each width
 _REACH = max(_WIDTHS)
+SLACK = 1.0  # by how much an open model's windows may miss the limits, in natural logarithms of odds
 
 
 @dataclass
 class LanguageModel:
-    """Languages and the network's parameters; without languages every text is unknown."""
+    """Languages and the network's parameters; without languages every text is unknown.
+
+    An open model's network has one more output, for no language, and
+    ``limits``: how far windows of 1, 2, 4, ... bytes may favour that output.
+    """
 
     languages: list[str]
     parameters: dict[str, np.ndarray]
+    limits: np.ndarray | None = None
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         scores = _forward(self.parameters, windows)[0]
         return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
+    def margins(self, windows: np.ndarray) -> np.ndarray:
+        """By how much the best language leads the output for no language."""
+        found = self.log_probabilities(windows)
+        return found[:, :-1].max(axis=1) - found[:, -1]
+
 
 def _mask() -> np.ndarray:
     """Zero where a filter is narrower than the widest one."""
@@ -100,6 +111,54 @@ def fit_languages(texts: list[str], languages: list[str], rounds: int = 12, seed
     return LanguageModel(names, p)
 
 
+def _foreign(text: str, random: np.random.Generator) -> str:
+    """The text with its letters exchanged among themselves or for those of another script."""
+    letters = sorted(set(filter(str.isalpha, text.lower())))
+    others = random.permutation(letters)
+    if random.random() < 0.3:
+        start = int(random.integers(0x370, 0xD000))
+        others, text = [chr(start + k % 64) for k in range(len(letters))], text[: len(text) // 3 + 1]
+    exchange = dict(zip(letters, map(str, others)))
+    exchange |= {k.upper(): v.upper() for k, v in exchange.items() if len(k.upper()) == 1}
+    return "".join(exchange.get(c, c) for c in text)
+
+
+def fit_open_languages(texts: list[str], languages: list[str], rounds: int = 4, seed: int = 7) -> LanguageModel:
+    """Like :func:`fit_languages`, for a model that also tells texts in no learned language.
+
+    Every other text of a language trains the network, whole, in capitals,
+    and as short pieces with and without a key. The rest set the limits. Texts labelled ``und`` count as
+    texts in no language.
+    """
+    random = np.random.default_rng(seed)
+    labelled = sorted(zip(languages, texts))
+    shown, names, unseen = [], [], []
+    for k, (name, text) in enumerate(labelled):
+        if k % 2 and name != UNKNOWN:
+            unseen += [text.encode("utf-8", "surrogatepass"), text.upper().encode("utf-8", "surrogatepass")]
+            continue
+        size = int(2 ** random.uniform(2, np.log2(WINDOW)))
+        place = int(random.integers(0, max(1, len(text) - size + 1)))
+        key = "".join(random.choice(list("0123456789abcdef"), 40))  # keys and numbers belong to no language
+        own = [text, text[place: place + size], text.upper(), f"{text[place: place + size // 2]} {key}"]
+        shown += own + [_foreign(t, random) for t in own]
+        names += [name] * len(own) + [UNKNOWN] * len(own)
+    if not set(names) - {UNKNOWN}:
+        return LanguageModel([], {})
+    model = fit_languages(shown, names, rounds, seed)
+    order = np.argsort([n == UNKNOWN for n in model.languages], kind="stable")
+    p = model.parameters | {"weights": model.parameters["weights"][:, order], "base": model.parameters["base"][order]}
+    model = LanguageModel([model.languages[k] for k in order[:-1]], p, np.full(WINDOW.bit_length(), -np.inf))
+    for k in range(len(model.limits)):
+        size = 1 << k
+        pieces = [windows_of(t[at: at + size]) for t in unseen if len(t) >= size for at in random.integers(0, len(t) - size + 1, 4)]
+        if pieces:
+            model.limits[k] = model.margins(np.concatenate(pieces)).min()
+        elif k:
+            model.limits[k] = model.limits[k - 1]
+    return model
+
+
 def labelled_sample(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = 500, chars: int = 512) -> tuple[list[str], list[str]]:
     """Texts and languages of about ``per_language`` documents of each language, ``chars`` characters of each.
@@ -122,23 +181,30 @@ def labelled_sample(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def train_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                    per_language: int = 500, chars: int = 512) -> LanguageModel:
-    """Fit on the :func:`labelled_sample` of the documents."""
-    return fit_languages(*labelled_sample(docs, doc_id, text, lang, per_language, chars))
+                    per_language: int = 500, chars: int = 512, reject: bool = False) -> LanguageModel:
+    """Fit on the :func:`labelled_sample` of the documents; with ``reject``, a model that tells texts in no learned language."""
+    fit = fit_open_languages if reject else fit_languages
+    return fit(*labelled_sample(docs, doc_id, text, lang, per_language, chars))
 
 
 def _predict(texts: pd.Series, model: LanguageModel, batch_windows: int = 512) -> pd.DataFrame:
     known = [bool(model.languages) and t is not None and any(map(str.isalpha, t)) for t in texts]
     names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     sums = np.zeros((len(texts), len(model.languages)))
+    fitting = np.zeros(len(texts))  # bytes in windows that fit a language, less those in others
     held, owners, count = [], [], 0
 
     def flush() -> None:
         windows, own = np.concatenate(held), np.concatenate(owners)
         for k in range(0, len(windows), batch_windows):
             part = windows[k: k + batch_windows]
-            weights = (part != 0).sum(axis=1, keepdims=True) / WINDOW  # a short last window says less
-            np.add.at(sums, own[k: k + batch_windows], model.log_probabilities(part) * weights)
+            filled = (part != 0).sum(axis=1)
+            found = model.log_probabilities(part)
+            if model.limits is not None:
+                found, foreign = found[:, :-1], found[:, -1]
+                fits = found.max(axis=1) - foreign >= model.limits[np.log2(np.maximum(filled, 1)).astype(int)] - SLACK
+                np.add.at(fitting, own[k: k + batch_windows], np.where(fits, filled, -filled))
+            np.add.at(sums, own[k: k + batch_windows], found * filled[:, None] / WINDOW)  # a short last window says less
 
     for k in np.flatnonzero(known):
         held.append(windows_of(texts.iloc[k].encode("utf-8", "surrogatepass")))
@@ -154,14 +220,17 @@ def _predict(texts: pd.Series, model: LanguageModel, batch_windows: int = 512) -
         shares = np.exp(sums[some] - np.logaddexp.reduce(sums[some], axis=1, keepdims=True))
         best = shares.argmax(axis=1)
         names[some], scores[some] = np.array(model.languages, object)[best], shares[np.arange(len(some)), best]
+        names[fitting < 0], scores[fitting < 0] = UNKNOWN, 0.0
     return pd.DataFrame({"lang": names, "score": np.clip(scores, 0, 1)})
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
     """The language of each whole text with its probability, as a struct of ``lang`` and ``score``.
 
-    Texts that are null or have no letter are ``und`` with score 0. Every
-    window of a text counts, however long it is.
+    Texts that are null or have no letter are ``und`` with score 0, and with an
+    open model also those that mostly fit no language. Every window of a text
+    counts, however long it is. Repeated rows get equal answers; an empty table
+    stays empty.
     """
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
