@@ -41,10 +41,13 @@ class LanguageModel:
         scores = _forward(self.parameters, windows)[0]
         return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
-    def margins(self, windows: np.ndarray) -> np.ndarray:
-        """By how much the best language leads the output for no language."""
-        found = self.log_probabilities(windows)
-        return found[:, :-1].max(axis=1) - found[:, -1]
+    def least_margin(self, windows: np.ndarray, batch_windows: int = 512) -> float:
+        """The least lead of the best language over the output for no language."""
+        least = np.inf
+        for k in range(0, len(windows), batch_windows):
+            found = self.log_probabilities(windows[k: k + batch_windows])
+            least = min(least, float((found[:, :-1].max(axis=1) - found[:, -1]).min()))
+        return least
 
 
 def _mask() -> np.ndarray:
@@ -153,7 +156,7 @@ def fit_open_languages(texts: list[str], languages: list[str], rounds: int = 4,
         size = 1 << k
         pieces = [windows_of(t[at: at + size]) for t in unseen if len(t) >= size for at in random.integers(0, len(t) - size + 1, 4)]
         if pieces:
-            model.limits[k] = model.margins(np.concatenate(pieces)).min()
+            model.limits[k] = model.least_margin(np.concatenate(pieces))
         elif k:
             model.limits[k] = model.limits[k - 1]
     return model
