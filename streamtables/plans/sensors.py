@@ -219,18 +219,28 @@ def alarms(readings: DataFrame, *, times: float = 5.0, before_seconds: int = 360
     """Readings whose smoke is more than ``times`` the device's mean over the time before.
 
     Readings equal in device and time count as one, with the greatest smoke.
-    A device's readings are cut into blocks as long as that time, each with
-    the readings of the block before as context, so a device that sends a
-    large share of all rows is spread over many tasks.
+    A device's readings are cut into blocks as long as that time, so a device
+    that sends a large share of all rows is spread over many tasks. The time
+    before a reading is the end of the block before and the start of its own.
+    Both are running sums, one back and one forth in time, so each reading is
+    added twice, however many the device sends in that time.
     """
     finite = (F.abs("ts") < float("inf")) & (F.abs("smoke") < float("inf"))
     span = before_seconds * 1_000_000
     rows = (with_instant(readings.where(finite)).groupBy("device", "ts").agg(F.max("smoke").alias("smoke"))
             .withColumn("at", F.unix_micros("ts")).withColumn("own", F.floor(F.col("at") / F.lit(span)))
-            .withColumn("block", F.explode(F.array(F.col("own"), F.col("own") + 1))))
-    earlier = Window.partitionBy("device", "block").orderBy("at").rangeBetween(-span, -1)
-    return (rows.withColumn("usual_smoke", F.avg("smoke").over(earlier))
-            .where((F.col("own") == F.col("block")) & (F.col("smoke") > times * F.col("usual_smoke"))).select(*ALARM_COLUMNS))
+            .withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("block", F.col("own") + F.col("ahead")).withColumn("at", F.col("at") + F.col("ahead") * span))
+    # Readings of the block before are moved ahead by the whole time: those not before a reading still count for it.
+    block = Window.partitionBy("device", "block")
+    started = block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    ending = block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    part = lambda ahead, over: [f(F.when(F.col("ahead") == ahead, F.col("smoke"))).over(over) for f in (F.sum, F.count)]
+    (own_sum, own_count), (last_sum, last_count) = part(0, started), part(1, ending)
+    sums = rows.select("*", own_sum.alias("s0"), own_count.alias("n0"), last_sum.alias("s1"), last_count.alias("n1"))
+    usual = F.try_divide(F.coalesce("s0", F.lit(0.0)) + F.coalesce("s1", F.lit(0.0)), F.col("n0") + F.col("n1"))
+    return (sums.where("ahead = 0").withColumn("usual_smoke", usual)
+            .where(F.col("smoke") > times * F.col("usual_smoke")).select(*ALARM_COLUMNS))
 
 
 def smoke_alarms(spark: SparkSession, data_dir: str) -> DataFrame:

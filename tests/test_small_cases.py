@@ -1,7 +1,10 @@
 """Small hand-computed cases: windows, repeats, ratings, sensors, cubes."""
 
+import re
 from datetime import datetime, timedelta
 
+import pytest
+
 from streamtables.plans import addresses, clicks, ratings, sensors, transactions, words
 
 D = datetime(2024, 1, 1)
@@ -93,3 +96,20 @@ def test_active_users_are_close(spark):
     true = {d: (3000, len({u for e in days if d - 6 <= e <= d for u in range(e * 100, e * 100 + 3000)})) for d in days}
     assert got.keys() == true.keys()
     assert all(abs(g - t) <= 0.05 * t for d in days for g, t in zip(got[d], true[d]))
+
+
+def test_smoke_alarms_add_each_reading_a_fixed_number_of_times(spark):
+    """A frame that slides over the hour before would be summed anew for every reading in it."""
+    start = 1_709_510_400
+    rows = [(start + 7.5 * k, "a", float(k % 13 == 0) * 40 + k % 3 + 1) for k in range(1200)]
+    rows += [(start + 3600.0 * k, "b", 10.0 ** k) for k in range(4)] + [(start + 10_801.0, "b", 1e9)]
+    got = sensors.alarms(spark.createDataFrame(rows, "ts double, device string, smoke double"))
+    expected = {}
+    for ts, device, smoke in rows:
+        hour = [s for t, d, s in rows if d == device and ts - 3600 <= t < ts]
+        if hour and smoke > 5 * sum(hour) / len(hour):
+            expected[device, ts] = sum(hour) / len(hour)
+    found = {(r.device, r.t): r.usual_smoke for r in got.selectExpr("device", "unix_micros(ts) / 1e6 as t", "usual_smoke").collect()}
+    assert found == pytest.approx(expected) and ("b", start + 3600.0) in found
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([a-z]+)", got._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding"}
