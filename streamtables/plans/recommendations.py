@@ -1,17 +1,21 @@
 """People who liked this movie also liked: movies ranked by how much their fans overlap.
 
-A user is a fan of every movie that one of their ratings likes. Comparing all
+A user is a fan of every movie that one of their ratings likes. Pairing all
 movies of a user with each other is cheap for a user who likes a few, and
-takes forever for one who likes everything. So only users with up to
-``most_likes`` movies are paired movie by movie. Movies that are liked by the
-same busy users form a class, and classes are compared instead: what two
-movies share through busy users alone depends on their classes, and of equally
-close movies the ones with the fewest fans come first. A movie therefore needs
-no more than the first few of them, and no other can enter its list.
+gives far too many rows for one who likes everything. So only users with up to
+``most_likes`` movies are paired by a join. For busier users the movies are
+dealt into parts, and a task counts for two parts how many busy fans each two
+movies share. It adds the pairs from the join and returns the closest movies
+only, so no table ever holds the pairs of busy users.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,63 +36,99 @@ def _first(df: DataFrame, keys: list[str], order: list, count: int) -> DataFrame
     return df.withColumn("rank", place).where(F.col("rank") <= count)
 
 
-def _classes(likes: DataFrame) -> DataFrame:
-    """Movies with their number of fans and their class: the smallest movie
-    with the same busy fans, null without any. Sets of fans are told apart by
-    their size and 128 bits of hash, so that none is ever gathered."""
-    busy = lambda seed: F.bit_xor(F.when(F.col("busy"), F.xxhash64("userId", F.lit(seed))))
-    movies = likes.groupBy("movieId").agg(
-        F.count(F.lit(1)).alias("fans"), F.count_if("busy").alias("busy_fans"), busy(1).alias("h1"), busy(2).alias("h2"))
-    same = ["busy_fans", "h1", "h2"]
-    names = movies.where("busy_fans > 0").groupBy(*same).agg(F.min("movieId").alias("class"))
-    return movies.join(names, same, "left").select("movieId", "fans", "class")
-
-
-def _shared(rows: DataFrame, item: str) -> DataFrame:
-    """How many users each two items share, for ``item`` below ``other``."""
-    others = rows.select("userId", F.col(item).alias("other"))
-    return (rows.join(others, "userId").where(F.col(item) < F.col("other"))
-            .groupBy(item, "other").agg(F.count(F.lit(1)).alias("common")))
+def _shared(likes: DataFrame) -> DataFrame:
+    """How many users each movie shares with each other one."""
+    others = likes.select("userId", F.col("movieId").alias("similarId"))
+    pairs = (likes.join(others, "userId").where("movieId < similarId")
+             .groupBy("movieId", "similarId").agg(F.count(F.lit(1)).alias("common")))
+    return pairs.unionByName(pairs.select(F.col("similarId").alias("movieId"), F.col("movieId").alias("similarId"), "common"))
 
 
-def _both_ways(pairs: DataFrame, item: str) -> DataFrame:
-    return pairs.unionByName(pairs.select(F.col("other").alias(item), F.col(item).alias("other"), "common"))
+def _closest(top: int, cells: int = 1 << 17) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each movie of one part, those of another part that can be among its ``top`` closest.
 
-
-def most_similar(likes: DataFrame, top: int = 10, most_likes: int = 200) -> DataFrame:
+    Takes the movies and busy fans of both parts and the fans shared otherwise.
+    Works on some movies at a time, so that about ``cells`` counts are held.
+    """
+    def side(lists: pa.Table, which: int) -> tuple[np.ndarray, ...]:
+        own = lists.filter(pc.equal(lists["side"], which))
+        flat = lambda rows, name: np.asarray(pc.list_flatten(rows[name]))
+        named, likes = own.filter(pc.is_null(own["userId"])), own.filter(pc.is_valid(own["userId"]))
+        movies, fans = flat(named, "movies"), flat(named, "fans")
+        order = np.argsort(movies)
+        users = np.repeat(np.asarray(likes["userId"]), np.asarray(pc.list_value_length(likes["movies"])))
+        return movies[order], fans[order], users, np.searchsorted(movies[order], flat(likes, "movies"))
+
+    def run(lists: pa.Table, pairs: pa.Table) -> pa.Table:
+        movies, fans, users, liked = side(lists, 0)
+        others, other_fans, other_users, other_liked = side(lists, 1)
+        order = np.argsort(other_users, kind="stable")
+        other_users, other_liked = other_users[order], other_liked[order]
+        order = np.argsort(liked, kind="stable")
+        users, liked = users[order], liked[order]
+        # Each like leads to the run of movies that the same user likes in the other part.
+        starts = np.searchsorted(other_users, users)
+        lengths = np.searchsorted(other_users, users, side="right") - starts
+        ends = np.append(0, np.cumsum(lengths))
+        at = np.searchsorted(movies, np.asarray(pairs["movieId"]))
+        order = np.argsort(at, kind="stable")
+        at, known = at[order], np.asarray(pairs["common"])[order]
+        to = np.searchsorted(others, np.asarray(pairs["similarId"]))[order]
+        width, found = len(others), []
+        step = max(1, cells // width)
+        for first in range(0, len(movies), step):
+            some = slice(first, min(first + step, len(movies)))
+            common = np.zeros((some.stop - first) * width, np.int64)
+            i, last = np.searchsorted(liked, [first, some.stop])
+            while i < last:
+                j = min(last, max(i + 1, int(np.searchsorted(ends, ends[i] + cells))))
+                runs = np.repeat(starts[i:j] - (ends[i:j] - ends[i]), lengths[i:j]) + np.arange(ends[j] - ends[i])
+                common += np.bincount(np.repeat((liked[i:j] - first) * width, lengths[i:j]) + other_liked[runs], minlength=len(common))
+                i = j
+            i, j = np.searchsorted(at, [first, some.stop])
+            common[(at[i:j] - first) * width + to[i:j]] += known[i:j]
+            common = common.reshape(-1, width)
+            common[movies[some, None] == others] = 0
+            overlap = common / (fans[some, None] + other_fans - common)
+            least = np.partition(overlap, -top, axis=1)[:, -top] if width > top else np.zeros(len(overlap))
+            x, y = np.nonzero((overlap >= least[:, None]) & (common > 0))
+            # Of equally close movies those with the smallest ids count, and they come first.
+            equal = np.cumsum(overlap[x, y] == least[x])
+            before = np.append(0, equal)[np.searchsorted(x, x)]
+            keep = (overlap[x, y] > least[x]) | (equal - before <= top)
+            x, y = x[keep], y[keep]
+            found.append((movies[x + first], others[y], common[x, y], overlap[x, y]))
+        return pa.table(dict(zip(("movieId", "similarId", "common_fans", "overlap"), map(np.concatenate, zip(*found)))))
+    return run
+
+
+def most_similar(likes: DataFrame, top: int = 10, most_likes: int = 200, part_movies: int = 8192) -> DataFrame:
     """The ``top`` movies whose fans overlap most with each movie's fans.
 
     ``likes`` holds each pair of ``userId`` and ``movieId`` once. Overlap is the
     number of common fans divided by that of all fans of either movie; equal
-    overlaps go by movie id. ``most_likes`` changes the work, never the result.
+    overlaps go by movie id. ``most_likes`` and ``part_movies``, the movies in
+    a part, change the work, never the result.
     """
     counts = likes.groupBy("userId").agg((F.count(F.lit(1)) > most_likes).alias("busy"))
     likes = materialize(likes.join(counts, "userId"))
-    movies = materialize(_classes(likes))
-
-    # Common busy fans of two classes, taken from the movie that names each class.
-    named = movies.where(F.col("movieId") == F.col("class")).select("movieId", "class")
-    members = likes.where("busy").join(named, "movieId").select("userId", "class")
-    own = members.groupBy("class").agg(F.count(F.lit(1)).alias("common")).withColumn("other", F.col("class"))
-    shared = materialize(_both_ways(_shared(members, "class"), "class").unionByName(own))
-
-    # The first movies of each class, then the first for each class and number of common busy fans.
-    order = [F.col("fans"), F.col("similarId")]
-    leaders = movies.where("class is not null").select(F.col("class").alias("other"), F.col("movieId").alias("similarId"), "fans")
-    leaders = _first(leaders, ["other"], order, top + 1).drop("rank")
-    through_busy = _first(shared.join(leaders, "other"), ["class", "common"], order, top + 1).select("class", "similarId")
-    through_busy = (movies.join(through_busy, "class").where("movieId <> similarId")
-                    .select("movieId", "similarId", F.lit(0).cast("long").alias("common")))
-
-    direct = _both_ways(_shared(likes.where("not busy").select("userId", "movieId"), "movieId"), "movieId")
-    pairs = (direct.withColumnRenamed("other", "similarId").unionByName(through_busy)
-             .groupBy("movieId", "similarId").agg(F.sum("common").alias("direct")))
-    partners = movies.select(F.col("movieId").alias("similarId"), F.col("fans").alias("partner_fans"), F.col("class").alias("other"))
-    common = F.col("direct") + F.coalesce("common", F.lit(0))
-    scored = (pairs.join(movies, "movieId").join(partners, "similarId").join(shared, ["class", "other"], "left")
-              .select("movieId", "similarId", common.alias("common_fans"),
-                      (common / (F.col("fans") + F.col("partner_fans") - common)).alias("overlap")))
-    return (_first(scored, ["movieId"], [F.desc("overlap"), F.col("similarId")], top)
+    movies = materialize(likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("fans")))
+    parts = max(1, -(-movies.count() // part_movies))
+    part = lambda movie: F.pmod(F.xxhash64(movie), F.lit(parts)).cast("int")
+
+    # Each part's movies with their fans, and what each busy user likes of it.
+    named = movies.groupBy(part("movieId").alias("part")).agg(F.collect_list(F.struct("movieId", "fans")).alias("m"))
+    named = named.select("part", F.lit(None).cast("int").alias("userId"), F.col("m.movieId").alias("movies"), F.col("m.fans").alias("fans"))
+    busy = likes.where("busy").groupBy(part("movieId").alias("part"), "userId").agg(F.collect_list("movieId").alias("movies"))
+    lists = materialize(named.unionByName(busy.withColumn("fans", F.lit(None).cast("array<long>"))))
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    both = (lists.select(F.col("part").alias("at"), every.alias("to"), F.lit(0).alias("side"), "userId", "movies", "fans")
+            .unionByName(lists.select(every.alias("at"), F.col("part").alias("to"), F.lit(1).alias("side"), "userId", "movies", "fans")))
+    direct = _shared(likes.where("not busy").select("userId", "movieId"))
+    direct = direct.select(part("movieId").alias("at"), part("similarId").alias("to"), "*")
+    close = both.groupBy("at", "to").cogroup(direct.groupBy("at", "to")).applyInArrow(
+        _closest(top), "movieId int, similarId int, common_fans long, overlap double")
+    return (_first(close, ["movieId"], [F.desc("overlap"), F.col("similarId")], top)
             .select("movieId", "rank", "similarId", "common_fans", "overlap"))
 
 

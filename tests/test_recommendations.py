@@ -31,6 +31,23 @@ def test_busy_users_change_nothing(spark, most_likes):
     assert sorted(got.elements()) == brute_force(likes, 4)
 
 
+@pytest.mark.parametrize("part_movies", [20, 8192])
+def test_busy_users_are_never_joined_with_themselves(spark, monkeypatch, part_movies):
+    """Users who like many movies would give a row for each two of them."""
+    joined, share = [], recommendations._shared
+
+    def noted(likes, *args):
+        joined.append(likes.groupBy("userId").count().selectExpr("coalesce(max(count), 0)").first()[0])
+        return share(likes, *args)
+
+    monkeypatch.setattr(recommendations, "_shared", noted)
+    likes = {(u, m) for u in range(7) for m in range(70) if m >> u & 1} | {(u, u + m) for u in range(10, 40) for m in range(3)}
+    df = spark.createDataFrame(sorted(likes), "userId int, movieId int")
+    got = rows_of(recommendations.most_similar(df, top=4, most_likes=5, part_movies=part_movies))
+    assert sorted(got.elements()) == brute_force(likes, 4)
+    assert max(joined) <= 5
+
+
 @pytest.mark.parametrize("which", ["small_dir", "mid_dir", "odd_dir"])
 def test_similar_movies(spark, request, which):
     data_dir = request.getfixturevalue(which)
