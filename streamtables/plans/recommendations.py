@@ -74,9 +74,9 @@ def _closest(top: int, cells: int = 1 << 17) -> Callable[[pa.Table, pa.Table], p
         order = np.argsort(at, kind="stable")
         at, known = at[order], np.asarray(pairs["common"])[order]
         to = np.searchsorted(others, np.asarray(pairs["similarId"]))[order]
-        width, found = len(others), []
-        step = max(1, cells // width)
-        for first in range(0, len(movies), step):
+        width, found = len(others), [(movies[:0], others[:0], known[:0], known[:0].astype(float))]
+        step = max(1, cells // max(1, width))
+        for first in range(0, len(movies) if width else 0, step):
             some = slice(first, min(first + step, len(movies)))
             common = np.zeros((some.stop - first) * width, np.int64)
             i, last = np.searchsorted(liked, [first, some.stop])
