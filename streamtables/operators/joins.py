attribute_clicks: match replayed history by ad and time bucket

Symptom: attribute_clicks took far more CPU for stored history than for reading and matching its rows; the work per click grew with the length of a batch.
Evidence: the stream join compares each click with every buffered impression of its ad, and a replayed batch covers days. On 486,000 stored rows its three batches read 155,676 to 168,777 rows each.
Fix: the join key now has a ten-minute time bucket, so a popular ad is spread over many keys; impressions without a click of their ad near them are dropped before the replay, so they take no join state. Live runs keep their key and their checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 630 -> 585 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.20 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1118 -> 746 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.15 GB, longest task 57 -> 4 s, peak JVM execution memory of a task 135 -> 252 MB; with hot keys, at 1 GB of input CPU 653 -> 568 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -7,7 +7,10 @@ static and each micro-batch is joined to it without state.
 
 ``interval_join`` is the streaming join of two watermarked streams with
 equal keys and ``left_time <= right_time <= left_time + within``; Spark
-buffers both sides by key and uses the time bound to evict state.
+buffers both sides by key and uses the time bound to evict state. It
+compares a new row with every buffered row of its key, so where batches
+cover much more time than ``within``, a time bucket belongs in the key.
+``may_match`` drops stored rows that no such join could match.
 
 ``interval_pairs`` is the batch form of the same match. Joining on the
 key alone would pair every row of a hot key with every other row of that
@@ -84,12 +87,17 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int) -> Da
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
                   times: tuple[str, str], within: str, delays: tuple[str, str] | None = None,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", bucket_seconds: int | None = None) -> DataFrame:
     """Streaming interval join: equal keys and
     ``left_time <= right_time <= left_time + within`` (both ends inclusive).
 
     ``delays`` sets each side's watermark; outer rows appear once the
     watermark rules out a match.
+
+    With ``bucket_seconds`` rows also join on a time bucket of that length,
+    which spreads a hot key over tasks. A right row less than ``within``
+    into its bucket is copied to the one before, so unmatched right rows
+    cannot be told and ``how`` is ``inner``, ``left_outer`` or ``left_semi``.
     """
     lt, rt = times
     if delays is not None:
@@ -98,12 +106,35 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, s
     cond = F.lit(True)
     for lk, rk in keys:
         cond = cond & (left[lk] == right[rk])
+    if bucket_seconds is not None:
+        if how not in ("inner", "left_outer", "left_semi"):
+            raise ValueError(f"a {how} join cannot use time buckets")
+        right = right.withColumn("__bucket", _reached_buckets(rt, within, bucket_seconds))
+        cond = cond & (_bucket(left[lt], bucket_seconds) == right["__bucket"])
     cond = cond & (right[rt] >= left[lt]) & (right[rt] <= left[lt] + F.expr(f"INTERVAL {within}"))
-    return left.join(right, cond, how)
+    return left.join(right, cond, how).drop("__bucket")
+
+
+def may_match(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, within: str,
+              bucket_seconds: int) -> DataFrame:
+    """The ``left`` rows that an interval join with ``right`` could match (batch tables).
+
+    Keeps, with their repeats, the rows whose key has a right row in reach of
+    their time bucket. Those without any would only fill the join's state.
+    """
+    reached = right.select(key, _reached_buckets(right_time, within, bucket_seconds).alias("__bucket")).distinct()
+    return (left.withColumn("__bucket", _bucket(left_time, bucket_seconds))
+            .join(reached, [key, "__bucket"], "left_semi").drop("__bucket"))
+
+
+def _bucket(time: Column | str, seconds: int) -> Column:
+    return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _bucket(col: str, seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("long")
+def _reached_buckets(right_time: str, within: str, seconds: int) -> Column:
+    """One row for every bucket in which a right row's matches can lie."""
+    earliest = F.col(right_time) - F.expr(f"INTERVAL {within}")
+    return F.explode(F.sequence(_bucket(earliest, seconds), _bucket(right_time, seconds)))
 
 
 def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,

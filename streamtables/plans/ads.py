@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import interval_join, interval_pairs, salted_join
+from streamtables.operators.joins import interval_join, interval_pairs, may_match, salted_join
 from streamtables.operators.records import sample_rows
 from streamtables.operators.windows import windowed
 from streamtables.session import run_folder
@@ -86,24 +86,26 @@ def impression_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming attribution
 
-def attribution_stream(impressions: DataFrame, clicks: DataFrame, how: str = "inner") -> DataFrame:
+def attribution_stream(impressions: DataFrame, clicks: DataFrame, how: str = "inner",
+                       bucket_seconds: int | None = None) -> DataFrame:
     """The streaming interval join with watermarks of 1 and 2 minutes."""
     imp = impressions.select(F.col("ad_id").alias("impressionAdId"),
                              F.col("impression_time").alias("impressionTime"))
     clk = clicks.select(F.col("ad_id").alias("clickAdId"), F.col("click_time").alias("clickTime"))
     joined = interval_join(imp, clk, [("impressionAdId", "clickAdId")], ("impressionTime", "clickTime"),
-                           "1 minute", delays=("1 minute", "2 minutes"), how=how)
+                           "1 minute", delays=("1 minute", "2 minutes"), how=how, bucket_seconds=bucket_seconds)
     if how == "left_semi":
         return joined.select("impressionAdId", "impressionTime")
     return joined.select(*PAIR_COLUMNS)
 
 
 def run_attribution(impressions: DataFrame, clicks: DataFrame, table: str, checkpoint: str, *,
-                    how: str = "inner", trigger: str | None = "available_now"):
+                    how: str = "inner", trigger: str | None = "available_now", bucket_seconds: int | None = None):
     """The live attribution job: both streams watermarked (1 and 2 minutes),
     matches appended to a Parquet table; join state lives in the checkpoint,
-    so a rerun resumes where it stopped. Returns the query."""
-    query = write_stream(attribution_stream(impressions, clicks, how), "parquet", mode="append",
+    so a rerun resumes where it stopped. A checkpoint belongs to one
+    ``bucket_seconds``. Returns the query."""
+    query = write_stream(attribution_stream(impressions, clicks, how, bucket_seconds), "parquet", mode="append",
                          checkpoint=checkpoint, path=table, trigger=trigger)
     if trigger == "available_now":
         drain(query)
@@ -212,6 +214,8 @@ def attribution_replay(impressions: DataFrame, clicks: DataFrame, how: str = "in
 
 
 REPLAY_FILES = 3
+# Long batches join on ad and time bucket. Ten times the match window: one click in ten is copied.
+REPLAY_BUCKET_SECONDS = 10 * WITHIN_SECONDS
 
 
 def attribute_history(impressions: DataFrame, clicks: DataFrame, work: str, how: str = "inner", *,
@@ -223,13 +227,24 @@ def attribute_history(impressions: DataFrame, clicks: DataFrame, work: str, how:
     arrival time, both sides in step, so the history needs a few large batches
     instead of thousands. State and offsets are in ``work``: when the job
     fails, starting it again with the same checkpoint goes on from there.
+
+    Such a batch covers days, and the join would compare each click with all
+    impressions of its ad in them. Where only matches count, the join is
+    therefore by time bucket too, and impressions without a click near them
+    are left out of its state.
     """
     imp, clk, _ = timely_rows(impressions.select(*IMP_COLS), clicks.select(*CLK_COLS), late_by=late_by)
+    bucket_seconds = REPLAY_BUCKET_SECONDS if how == "inner" else None
+    if bucket_seconds:
+        # Landing rows in order reads them twice: once to find the stretches.
+        imp = replay.materialize(may_match(imp, clk, "ad_id", "impression_time", "click_time", "1 minute",
+                                           bucket_seconds))
     both = (imp.withColumn("side", F.lit("impression"))
             .unionByName(clk.withColumn("side", F.lit("click")), allowMissingColumns=True))
     land_in_order(both, f"{work}/files", "arrival_time", files)
     side = lambda name: replay_files(both.sparkSession, f"{work}/files", both.schema).where(F.col("side") == name)
-    run_attribution(side("impression"), side("click"), f"{work}/table", f"{work}/checkpoint", how=how)
+    run_attribution(side("impression"), side("click"), f"{work}/table", f"{work}/checkpoint", how=how,
+                    bucket_seconds=bucket_seconds)
     return both.sparkSession.read.parquet(f"{work}/table")
 
 

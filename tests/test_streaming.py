@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from streamtables.plans import ads, departments, metrics, ratings, sensors, ticks, words
@@ -557,3 +558,38 @@ def test_rating_fold_gets_one_row_per_movie_and_task(spark):
     assert len(partial) <= 6
     assert sum(r["count"] for r in partial if r.movieId == 7) == 900
     assert sum(r["sum"] for r in partial) == sum(v for _, v in rows)
+
+
+def stored_ads(spark, imps, clks):
+    """Both tables, every row arriving at its event time (or at noon without one)."""
+    return [spark.createDataFrame([(a, t, t or hm(12, 0)) for a, t in rows],
+                                  f"ad_id long, {time} timestamp, arrival_time timestamp")
+            for rows, time in ((imps, "impression_time"), (clks, "click_time"))]
+
+
+def test_history_is_matched_across_time_buckets(spark):
+    # Clicks just before, at and after the start of a ten-minute bucket; repeated rows, and rows without ad or time.
+    imps = [(1, hm(12, 9, s)) for s in (0, 30, 30, 59)] + [
+        (1, hm(12, 10)), (2, hm(12, 9, 30)), (3, hm(12, 30)), (None, hm(12, 10)), (1, None)]
+    clks = [(1, hm(12, 9, 59)), (1, hm(12, 10)), (1, hm(12, 10)), (1, hm(12, 10, 30)), (1, hm(12, 11, 1)),
+            (3, hm(12, 29)), (None, hm(12, 10)), (1, None)]
+    work = new_dir()
+    got = ads.attribute_history(*stored_ads(spark, imps, clks), work, "inner").collect()
+    want = [(a, t, b, u) for a, t in imps for b, u in clks
+            if a and a == b and t and u and t <= u <= t + timedelta(minutes=1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+    # Ad 2 has no click and ad 3 only an earlier one: their impressions do not enter the join's state.
+    landed = spark.read.parquet(f"{work}/files/*").where("side = 'impression'")
+    assert {r.ad_id for r in landed.collect()} == {1}
+
+
+def test_history_without_clicks_has_no_matches(spark):
+    got = ads.attribute_history(*stored_ads(spark, [(1, hm(12, 0)), (1, hm(12, 5))], []), new_dir(), "inner")
+    assert got.columns == ads.PAIR_COLUMNS and got.count() == 0
+
+
+def test_time_buckets_need_a_join_without_unmatched_right_rows(spark):
+    imp, clk = stored_ads(spark, [(1, hm(12, 0))], [(1, hm(12, 0))])
+    for how in ("right_outer", "full_outer"):
+        with pytest.raises(ValueError, match="time buckets"):
+            ads.attribution_stream(imp, clk, how, bucket_seconds=600)
