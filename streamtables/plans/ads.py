attribute_clicks_semi: match replayed history by ad and time bucket

Symptom: attribute_clicks_semi took far more CPU for stored history than for reading its rows and finding the clicked impressions.
Evidence: its stream join kept every impression in state and compared each click with all of its ad's. On 486,000 stored rows its three batches read 155,676 to 168,777 rows each.
Fix: it now joins on ad and ten-minute time bucket, after dropping impressions without a click of their ad near them, as attribute_clicks does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 621 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1344 -> 736 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.11 GB, longest task 67 -> 4 s, peak JVM execution memory of a task 135 -> 252 MB; with hot keys, at 1 GB of input CPU 642 -> 614 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -234,7 +234,7 @@ def attribute_history(impressions: DataFrame, clicks: DataFrame, work: str, how:
     are left out of its state.
     """
     imp, clk, _ = timely_rows(impressions.select(*IMP_COLS), clicks.select(*CLK_COLS), late_by=late_by)
-    bucket_seconds = REPLAY_BUCKET_SECONDS if how == "inner" else None
+    bucket_seconds = REPLAY_BUCKET_SECONDS if how in ("inner", "left_semi") else None
     if bucket_seconds:
         # Landing rows in order reads them twice: once to find the stretches.
         imp = replay.materialize(may_match(imp, clk, "ad_id", "impression_time", "click_time", "1 minute",

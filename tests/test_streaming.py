@@ -583,6 +583,18 @@ def test_history_is_matched_across_time_buckets(spark):
     assert {r.ad_id for r in landed.collect()} == {1}
 
 
+def test_history_lists_each_clicked_impression_once_per_copy(spark):
+    # The clicks at 12:10:10 reach two time buckets, with clicked impressions in both.
+    imps = [(1, hm(12, 9, 30)), (1, hm(12, 9, 30)), (1, hm(12, 10)), (1, hm(12, 10, 30)), (2, hm(12, 10)),
+            (None, hm(12, 10))]
+    clks = [(1, hm(12, 10, 10)), (1, hm(12, 10, 10)), (1, hm(12, 9, 40)), (None, hm(12, 10))]
+    work = new_dir()
+    got = ads.attribute_history(*stored_ads(spark, imps, clks), work, "left_semi").collect()
+    assert sorted(map(tuple, got)) == [(1, hm(12, 9, 30)), (1, hm(12, 9, 30)), (1, hm(12, 10))]
+    landed = spark.read.parquet(f"{work}/files/*").where("side = 'impression'")
+    assert {r.ad_id for r in landed.collect()} == {1}  # ad 2 has no click to wait for
+
+
 def test_history_without_clicks_has_no_matches(spark):
     got = ads.attribute_history(*stored_ads(spark, [(1, hm(12, 0)), (1, hm(12, 5))], []), new_dir(), "inner")
     assert got.columns == ads.PAIR_COLUMNS and got.count() == 0
